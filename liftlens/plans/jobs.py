@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.config import MICROS_PER_EURO, ReportSettings
-from liftlens.operators import assignment, cleaning, cohorts, diagnostics
+from liftlens.operators import approx, assignment, cleaning, cohorts, diagnostics
 from liftlens.operators.dedup import expand_weighted, weighted_events
 from liftlens.operators.skew import skew_safe_join
 from liftlens.operators.ingest import (
@@ -483,3 +483,25 @@ def export_arm_members(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "arm_members")
     sinks.write_arm_members(marks(spark, root), target)
     return sinks.read_arm_members(spark, target)
+
+
+def cumulative_daily_report(spark: SparkSession, root: str) -> DataFrame:
+    """The total report as it stood after each mark export day."""
+    from liftlens.plans.cumulative import cumulative_report
+
+    return cumulative_report(marks(spark, root), revenue_events(spark, root), *MARK_DAYS, SETTINGS.alpha, SETTINGS.skew)
+
+
+# ---------------------------------------------------------------- approximate monitoring
+
+
+def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    return approx.daily_reach(cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew))
+
+
+def approx_arm_counts_by_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return approx.arm_counts_by_campaign(marks(spark, root), revenue_events(spark, root), SETTINGS.skew)
+
+
+def approx_conversion_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return approx.conversion_lag_quantiles(_post_mark_conversions(spark, root), [0.5, 0.9, 0.99])

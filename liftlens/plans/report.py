@@ -79,10 +79,16 @@ def segment_inputs(
     kinds: tuple[str, ...] = KINDS,
     scope: list[str] | None = None,
     weighted: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
-    """Per segment: hypotheses, arm sizes, conversions, converters, revenue and spend (money in micros)."""
+    """Per segment: hypotheses, arm sizes, conversions, converters, revenue and spend (money in micros).
+
+    ``summary`` (from ``user_campaign_summary``) and ``weighted`` (from ``weighted_events``) may be given instead of
+    being derived from the rows, for instance when they are kept up to date incrementally.
+    """
     scope = scope or []
-    summary = cohorts.user_campaign_summary(curated_marks, scope)
+    if summary is None:
+        summary = cohorts.user_campaign_summary(curated_marks, scope)
     clean = cohorts.clean_user_campaigns(summary, scope)
     segmented = cohorts.expand_segments(
         clean, groups if "group" in kinds else None, campaigns="campaign" in kinds
@@ -113,7 +119,7 @@ def segment_inputs(
         F.count_if(~test & (F.col("conversions") > 0)).alias("control_converters"),
         F.sum(F.when(~test, F.col("revenue"))).alias("control_revenue_micros"),
     )
-    catalog = segment_catalog(curated_marks, seg_sizes, groups, kinds, scope)
+    catalog = segment_catalog(summary, seg_sizes, groups, kinds, scope)
     keys = [*scope, *SEGMENT]
     joined = catalog.join(seg_sizes, keys, "left").join(outcomes, keys, "left")
     zero = F.lit(0).cast("long")
@@ -142,6 +148,7 @@ def incrementality_report(
     kinds: tuple[str, ...] = KINDS,
     scope: list[str] | None = None,
     weighted: DataFrame | None = None,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """One row per segment: ``segment_kind``, ``segment``, ``hypotheses`` and the 27 metrics.
 
@@ -149,7 +156,7 @@ def incrementality_report(
     marked-user filter of the event input is implied. Double-marked users are always removed here.
     """
     scope = scope or []
-    inputs = segment_inputs(curated_marks, events, groups, settings, kinds, scope, weighted)
+    inputs = segment_inputs(curated_marks, events, groups, settings, kinds, scope, weighted, summary)
     return with_metrics(
         inputs, [*scope, *SEGMENT], settings.alpha, settings.use_converters_for_significance
     )
