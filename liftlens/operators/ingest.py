@@ -46,12 +46,12 @@ def valid_arm(label: Column) -> Column:
     return label.isin(TEST_LABEL, CONTROL_LABEL)
 
 
-def is_mark(event_type: Column = F.col("event_type")) -> Column:
-    return event_type == MARK_EVENT
+def is_mark(event_type: Column | None = None) -> Column:
+    return (F.col("event_type") if event_type is None else event_type) == MARK_EVENT
 
 
-def is_spend(event_type: Column = F.col("event_type")) -> Column:
-    return event_type == SPEND_EVENT
+def is_spend(event_type: Column | None = None) -> Column:
+    return (F.col("event_type") if event_type is None else event_type) == SPEND_EVENT
 
 
 def curate_marks_and_spend(raw: DataFrame, on_bad_ts: str = "fail") -> DataFrame:

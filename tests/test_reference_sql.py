@@ -1,0 +1,36 @@
+"""Each report query against its independent reference SQL, on the sf0.01 tables and on the odd-rows tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from liftlens.plans import jobs, report_sql
+
+from .compare import duckdb_over, same_rows
+
+CASES = {
+    "report_total": (jobs.report_total, report_sql.REPORT_TOTAL_SQL),
+    "report_by_group": (jobs.report_by_group, report_sql.REPORT_BY_GROUP_SQL),
+    "report_by_campaign": (jobs.report_by_campaign, report_sql.REPORT_BY_CAMPAIGN_SQL),
+    "report_converter_significance": (jobs.report_converter_significance, report_sql.REPORT_CONVERTER_SIGNIFICANCE_SQL),
+    "report_collapse_dedup": (jobs.report_collapse_dedup, report_sql.REPORT_COLLAPSE_DEDUP_SQL),
+    "report_window_dedup": (jobs.report_window_dedup, report_sql.REPORT_WINDOW_DEDUP_SQL),
+    "report_by_audience": (jobs.report_by_audience, report_sql.REPORT_BY_AUDIENCE_SQL),
+    "report_period": (jobs.report_period, report_sql.REPORT_PERIOD_SQL),
+    "report_with_legacy": (jobs.report_with_legacy, report_sql.REPORT_WITH_LEGACY_SQL),
+    "segment_catalog": (jobs.segment_catalog, report_sql.SEGMENT_CATALOG_SQL),
+    "arm_sizes_by_segment": (jobs.arm_sizes_by_segment, report_sql.ARM_SIZES_BY_SEGMENT_SQL),
+    "arm_outcomes_by_segment": (jobs.arm_outcomes_by_segment, report_sql.ARM_OUTCOMES_BY_SEGMENT_SQL),
+    "ad_spend_by_segment": (jobs.ad_spend_by_segment, report_sql.AD_SPEND_BY_SEGMENT_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, data_dir, folder, name):
+    query, sql = CASES[name]
+    root = f"{data_dir}/{folder}"
+    got = [tuple(r) for r in query(spark, root).collect()]
+    expected = duckdb_over(root).sql(sql).fetchall()
+    ok, why = same_rows(got, expected)
+    assert ok, why
