@@ -52,9 +52,12 @@ def weighted_events(
     if method not in METHODS:
         raise ValueError(f"dedup method must be one of {METHODS}, not {method!r}")
     scope = scope or []
-    copies = event_copies(events, scope)
     if method == "none":
-        return copies.withColumnRenamed("copies", "n")
+        # Every row is kept; copies are combined later, map-side, by whatever aggregates the weights.
+        return events.select(
+            *scope, *_GROUP, "ts", "appsflyer_deduplicated", F.lit(1).cast("long").alias("n")
+        )
+    copies = event_copies(events, scope)
     flag = F.col("appsflyer_deduplicated")
     always_kept = flag.eqNullSafe(True) | F.col("revenue_eur").isNull()
     if method == "collapse":

@@ -26,8 +26,14 @@ def hot_keys(df: DataFrame, keys: list[str], settings: SkewSettings) -> DataFram
     The count is partially aggregated on each task before the shuffle, so a hot key costs one row per task here.
     The result has at most ``max_hot_keys`` rows, which bounds the broadcast below.
     """
-    counts = df.where(F.col(keys[0]).isNotNull()).groupBy(*keys).count()
-    top = counts.where(F.col("count") >= settings.hot_key_rows).orderBy(F.desc("count")).limit(settings.max_hot_keys)
+    # Referencing every column keeps the input plan identical to the join's own input, so when that input ends in
+    # a shuffle the shuffle is reused instead of being recomputed from the scan.
+    counts = (
+        df.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("count"), F.max(F.hash(*df.columns)).alias("__all"))
+    )
+    hot = (F.col("count") >= settings.hot_key_rows) & F.col("__all").isNotNull()
+    top = counts.where(hot).orderBy(F.desc("count")).limit(settings.max_hot_keys)
     return top.select(*keys, F.lit(True).alias(_HOT))
 
 

@@ -30,45 +30,37 @@ KINDS = ("total", "group", "campaign")
 SEGMENT = cohorts.SEGMENT
 
 
-def segment_catalog(
-    spark_source: DataFrame,
+def with_catalog(
     seg_sizes: DataFrame,
     groups: DataFrame | None,
     kinds: tuple[str, ...],
     scope: list[str] | None = None,
 ) -> DataFrame:
-    """Segments with their hypothesis counts: total; every listed group; every campaign found on a cleaned row.
+    """Per-segment figures for every segment of the catalog, with each segment's hypothesis count.
 
-    ``seg_sizes`` holds one row per segment that has cleaned rows. The total is listed even without rows.
+    ``seg_sizes`` has a row for every segment with cleaned rows; this adds the total and every listed group even when
+    they have no rows. Hypotheses: 1 for the total, the number of groups, or the number of campaign segments.
     """
     scope = scope or []
-    parts = []
-    if "total" in kinds:
-        if scope:
-            totals = seg_sizes.where(F.col("segment_kind") == "total").select(*scope, *SEGMENT)
-        else:
-            totals = spark_source.sparkSession.range(1).select(
-                F.lit("total").alias("segment_kind"), F.lit("total").alias("segment")
-            )
-        parts.append(totals)
-    if "group" in kinds and groups is not None:
-        if scope:
-            # Within a scope only groups with rows there are listed.
-            names = seg_sizes.where(F.col("segment_kind") == "group").select(*scope, *SEGMENT)
-        else:
-            names = groups.where(F.col("segment").isNotNull()).select(
-                F.lit("group").alias("segment_kind"), "segment"
+    keys = [*scope, *SEGMENT]
+    spark = seg_sizes.sparkSession
+    extra = None
+    if not scope:
+        fixed = []
+        if "total" in kinds:
+            fixed.append(spark.range(1).select(F.lit("total").alias("segment_kind"), F.lit("total").alias("segment")))
+        if "group" in kinds and groups is not None:
+            fixed.append(
+                groups.where(F.col("segment").isNotNull())
+                .select(F.lit("group").alias("segment_kind"), "segment")
+                .distinct()
             )
-        parts.append(names.distinct())
-    if "campaign" in kinds:
-        parts.append(seg_sizes.where(F.col("segment_kind") == "campaign").select(*scope, *SEGMENT))
-    catalog = parts[0]
-    for p in parts[1:]:
-        catalog = catalog.unionByName(p)
-    catalog = catalog.distinct()
+        for part in fixed:
+            extra = part if extra is None else extra.unionByName(part)
+    joined = seg_sizes if extra is None else seg_sizes.join(extra, keys, "full")
     per_kind = Window.partitionBy(*scope, "segment_kind")
     hypotheses = F.when(F.col("segment_kind") == "total", F.lit(1)).otherwise(F.count(F.lit(1)).over(per_kind))
-    return catalog.withColumn("hypotheses", hypotheses.cast("long"))
+    return joined.withColumn("hypotheses", hypotheses.cast("long"))
 
 
 def segment_inputs(
@@ -95,33 +87,47 @@ def segment_inputs(
     )
     if "total" not in kinds:
         segmented = segmented.where(F.col("segment_kind") != "total")
-    seg_users = cohorts.segment_users(segmented, scope)
-    is_test = cohorts.code_is_test(F.col("first_mark"))
-    marked = F.col("first_mark").isNotNull()
-    seg_sizes = seg_users.groupBy(*scope, *SEGMENT).agg(
-        F.count_if(marked & is_test).alias("test_size"),
-        F.count_if(marked & ~is_test).alias("control_size"),
-        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend_micros"),
-    )
+    seg_users = cohorts.segment_users(segmented, scope).select(*scope, *SEGMENT, *cohorts.USER, "first_mark", "spend")
     if weighted is None:
         weighted = weighted_events(
             events, settings.dedup, settings.dedup_gap_seconds, settings.cutoff_epoch, scope
         )
     purchases = cohorts.purchases_by_second(weighted, scope)
-    marks = cohorts.segment_first_marks(seg_users, scope)
-    conversions = cohorts.segment_conversions(marks, purchases, settings.skew, scope)
-    test = F.col("is_test")
-    outcomes = conversions.groupBy(*scope, *SEGMENT).agg(
+    marks = seg_users.where(F.col("first_mark").isNotNull()).withColumn(
+        "mark_ts", cohorts.code_ts(F.col("first_mark"))
+    )
+    keys = [*scope, *SEGMENT]
+    user_keys = [*keys, *cohorts.USER]
+    converted = cohorts.skew_safe_join(purchases, marks, [*scope, *cohorts.USER], "inner", settings.skew).where(
+        F.col("ts") > F.col("mark_ts")
+    )
+    # Both branches carry the same columns of seg_users, so its plan (and shuffle) is computed once. Per (segment,
+    # user), first_mark and spend are constant, so taking their maximum over the union is exact.
+    rows = converted.select(*user_keys, "first_mark", "spend", "n", "revenue").unionByName(
+        seg_users.select(*user_keys, "first_mark", "spend", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("revenue"))
+    )
+    per_user = rows.groupBy(*user_keys).agg(
+        F.max("first_mark").alias("first_mark"),
+        F.max("spend").alias("spend"),
+        F.sum("n").alias("conversions"),
+        F.sum("revenue").alias("revenue"),
+    )
+    marked = F.col("first_mark").isNotNull()
+    test = marked & cohorts.code_is_test(F.col("first_mark"))
+    control = marked & ~cohorts.code_is_test(F.col("first_mark"))
+    converted_user = F.col("conversions") > 0
+    seg_sizes = per_user.groupBy(*keys).agg(
+        F.count_if(test).alias("test_size"),
+        F.count_if(control).alias("control_size"),
+        F.coalesce(F.sum("spend"), F.lit(0)).alias("spend_micros"),
         F.sum(F.when(test, F.col("conversions"))).alias("test_conversions"),
-        F.count_if(test & (F.col("conversions") > 0)).alias("test_converters"),
+        F.count_if(test & converted_user).alias("test_converters"),
         F.sum(F.when(test, F.col("revenue"))).alias("test_revenue_micros"),
-        F.sum(F.when(~test, F.col("conversions"))).alias("control_conversions"),
-        F.count_if(~test & (F.col("conversions") > 0)).alias("control_converters"),
-        F.sum(F.when(~test, F.col("revenue"))).alias("control_revenue_micros"),
+        F.sum(F.when(control, F.col("conversions"))).alias("control_conversions"),
+        F.count_if(control & converted_user).alias("control_converters"),
+        F.sum(F.when(control, F.col("revenue"))).alias("control_revenue_micros"),
     )
-    catalog = segment_catalog(summary, seg_sizes, groups, kinds, scope)
-    keys = [*scope, *SEGMENT]
-    joined = catalog.join(seg_sizes, keys, "left").join(outcomes, keys, "left")
+    joined = with_catalog(seg_sizes, groups, kinds, scope)
     zero = F.lit(0).cast("long")
     filled = [
         F.coalesce(F.col(c), zero).alias(c)
