@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from liftlens.operators import diagnostics_sql as dsql
 from liftlens.plans import jobs, report_sql
 
 from .compare import duckdb_over, same_rows
@@ -22,6 +23,27 @@ CASES = {
     "arm_sizes_by_segment": (jobs.arm_sizes_by_segment, report_sql.ARM_SIZES_BY_SEGMENT_SQL),
     "arm_outcomes_by_segment": (jobs.arm_outcomes_by_segment, report_sql.ARM_OUTCOMES_BY_SEGMENT_SQL),
     "ad_spend_by_segment": (jobs.ad_spend_by_segment, report_sql.AD_SPEND_BY_SEGMENT_SQL),
+    "double_marked_users": (jobs.double_marked_users, dsql.DOUBLE_MARKED_USERS_SQL),
+    "double_mark_rate": (jobs.double_mark_rate, dsql.DOUBLE_MARK_RATE_SQL),
+    "first_marks": (jobs.first_marks, dsql.FIRST_MARKS_SQL),
+    "first_marks_by_campaign": (jobs.first_marks_by_campaign, dsql.FIRST_MARKS_BY_CAMPAIGN_SQL),
+    "post_mark_conversions": (jobs.post_mark_conversions, dsql.POST_MARK_CONVERSIONS_SQL),
+    "pre_mark_revenue": (jobs.pre_mark_revenue, dsql.PRE_MARK_REVENUE_SQL),
+    "conversion_lag_by_arm": (jobs.conversion_lag_by_arm, dsql.CONVERSION_LAG_BY_ARM_SQL),
+    "unmarked_spend": (jobs.unmarked_spend, dsql.UNMARKED_SPEND_SQL),
+    "daily_ad_spend": (jobs.daily_ad_spend, dsql.DAILY_AD_SPEND_SQL),
+    "segment_membership": (jobs.segment_membership, dsql.SEGMENT_MEMBERSHIP_SQL),
+    "audience_overlap_users": (jobs.audience_overlap_users, dsql.AUDIENCE_OVERLAP_USERS_SQL),
+    "campaign_overlap": (jobs.campaign_overlap, dsql.CAMPAIGN_OVERLAP_SQL),
+    "frequent_user_ids": (jobs.frequent_user_ids, dsql.FREQUENT_USER_IDS_SQL),
+    "partner_event_counts": (jobs.partner_event_counts, dsql.PARTNER_EVENT_COUNTS_SQL),
+    "cross_audience_events": (jobs.cross_audience_events, dsql.CROSS_AUDIENCE_EVENTS_SQL),
+    "late_export_rows": (jobs.late_export_rows, dsql.LATE_EXPORT_ROWS_SQL),
+    "repeated_export_rows": (jobs.repeated_export_rows, dsql.REPEATED_EXPORT_ROWS_SQL),
+    "missing_export_days": (jobs.missing_export_days, dsql.MISSING_EXPORT_DAYS_SQL),
+    "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, dsql.QUARANTINE_INVALID_ROWS_SQL),
+    "purchase_match_rate": (jobs.purchase_match_rate, dsql.PURCHASE_MATCH_RATE_SQL),
+    "experiment_salts": (jobs.experiment_salts, dsql.EXPERIMENT_SALTS_SQL),
 }
 
 
