@@ -1,7 +1,9 @@
-"""Approximate monitoring: distinct counts from HyperLogLog++ sketches and quantiles from greedy summaries.
+"""Approximate monitoring: distinct counts from Theta sketches and quantiles from greedy summaries.
 
-Sketches merge map-side, so each task sends one small sketch per group through the shuffle whatever the number of
-users; the exact versions need a shuffle of every distinct user.
+Sketches merge map-side, so each task sends one bounded sketch per group through the shuffle whatever the number of
+users; the exact versions need a shuffle of every distinct user. A Theta sketch with ``2^lg`` nominal entries keeps
+every hash until it holds that many, so small groups are counted exactly; above that its relative standard error is
+about ``1 / sqrt(2^lg)``.
 """
 
 from __future__ import annotations
@@ -14,23 +16,30 @@ from liftlens.functions.timestamps import utc_date
 from liftlens.operators import cohorts
 from liftlens.operators.ingest import MARK_EVENT
 
-#: Relative standard deviation of the distinct-count sketches: 0.5% keeps estimates well within 2%.
-SKETCH_RSD = 0.005
+#: Sketch sizes: 2^14 entries (error about 0.8%, for a 5% bound) and 2^16 entries (about 0.4%, for a 2% bound).
+REACH_LG_ENTRIES = 14
+ARM_COUNT_LG_ENTRIES = 16
 #: Accuracy of percentile_approx: rank error at most 1/10000 of the count.
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_reach(clean_marks: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
+def _distinct_estimate(col, lg_entries: int):
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)), F.lit(0)).cast("double")
+
+
+def daily_reach(clean_marks: DataFrame, lg_entries: int = REACH_LG_ENTRIES) -> DataFrame:
     """Estimated distinct users marked or shown an ad, per campaign, UTC day and arm."""
     rows = clean_marks.where(
         F.col("event_type").isin(MARK_EVENT, "impression") & F.col("campaign_id").isNotNull()
     )
     return rows.groupBy("campaign_id", utc_date(F.col("ts")).alias("day"), "is_test").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reach")
+        _distinct_estimate(F.col("user_id"), lg_entries).alias("reach")
     )
 
 
-def arm_counts_by_campaign(curated_marks: DataFrame, events: DataFrame, skew: SkewSettings | None = None, rsd: float = SKETCH_RSD) -> DataFrame:
+def arm_counts_by_campaign(
+    curated_marks: DataFrame, events: DataFrame, skew: SkewSettings | None = None, lg_entries: int = ARM_COUNT_LG_ENTRIES
+) -> DataFrame:
     """Estimated arm sizes and converters per campaign segment.
 
     A cleaned user is marked in one arm only, so a campaign's arm sizes are the distinct users with a mark of that arm
@@ -41,20 +50,16 @@ def arm_counts_by_campaign(curated_marks: DataFrame, events: DataFrame, skew: Sk
     campaigns = summary.where(F.col("campaign_id").isNotNull())
     firsts = cohorts.first_marks_by_campaign(summary)
     sizes = campaigns.groupBy("campaign_id").agg(
-        F.coalesce(
-            F.approx_count_distinct(F.when(F.col("test_marked"), F.col("user_id")), rsd), F.lit(0)
-        ).cast("double").alias("test_size"),
-        F.coalesce(
-            F.approx_count_distinct(F.when(F.col("control_marked"), F.col("user_id")), rsd), F.lit(0)
-        ).cast("double").alias("control_size"),
+        _distinct_estimate(F.when(F.col("test_marked"), F.col("user_id")), lg_entries).alias("test_size"),
+        _distinct_estimate(F.when(F.col("control_marked"), F.col("user_id")), lg_entries).alias("control_size"),
     )
     purchases = events.select("user_key", "user_id", "ts")
     joined = cohorts.skew_safe_join(purchases, firsts, ["user_key", "user_id"], "inner", skew).where(
         F.col("ts") > F.col("mark_ts")
     )
     converters = joined.groupBy("campaign_id").agg(
-        F.approx_count_distinct(F.when(F.col("is_test"), F.col("user_id")), rsd).cast("double").alias("test_converters"),
-        F.approx_count_distinct(F.when(~F.col("is_test"), F.col("user_id")), rsd).cast("double").alias("control_converters"),
+        _distinct_estimate(F.when(F.col("is_test"), F.col("user_id")), lg_entries).alias("test_converters"),
+        _distinct_estimate(F.when(~F.col("is_test"), F.col("user_id")), lg_entries).alias("control_converters"),
     )
     out = sizes.join(converters, "campaign_id", "left")
     return out.select(

@@ -3,8 +3,11 @@
 Placeholder ids (the all-zero id of users with limited ad tracking) can hold a tenth or more of all rows. A plain
 shuffle join sends every row of such an id to one task. Here the hot ids are found first with a partially
 aggregated count; the number of hot ids is capped, so the list is small by construction and is broadcast. Rows of a
-hot id on the large side are spread round-robin over ``salt_buckets`` buckets, and the matching rows of the other
-side are copied into every bucket. Other ids keep bucket 0, so they shuffle exactly as in a plain join.
+hot id on the large side are spread over ``salt_buckets`` buckets, and the matching rows of the other side are copied
+into every bucket. Other ids keep bucket 0, so they shuffle exactly as in a plain join.
+
+A row's bucket is a hash of its content and of the input task it is read by. A retried task reads the same rows and
+so puts them in the same buckets, and identical copies of a row read by different tasks still spread out.
 
 Adaptive execution's skew-join splitting remains on as a second line of defence for keys below the threshold.
 """
@@ -60,7 +63,9 @@ def skew_safe_join(
     buckets = settings.salt_buckets
     left_salted = left.join(hot_b, on, "left").withColumn(
         _SALT,
-        F.when(F.col(_HOT), F.pmod(F.monotonically_increasing_id(), F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+        F.when(F.col(_HOT), F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns]), F.lit(buckets)))
+        .otherwise(F.lit(0))
+        .cast("int"),
     ).drop(_HOT)
     right_salted = right.join(hot_b, on, "left").withColumn(
         _SALT,

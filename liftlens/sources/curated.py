@@ -37,8 +37,12 @@ MAX_BROADCAST_DAYS = 1_000_000
 
 
 def write_partitioned(df: DataFrame, target: str, mode: str = "overwrite") -> None:
-    """Write ``df`` under ``target`` partitioned by audience and export day; only the written days are replaced."""
-    df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target)
+    """Write ``df`` under ``target`` partitioned by audience and export day; only the written days are replaced.
+
+    The rebalance hint lets adaptive execution group rows of one day into few files and split a very large day over
+    several tasks, instead of every task writing a small file into every day it touches.
+    """
+    df.hint("rebalance", *PARTITIONS).write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(target)
 
 
 def read_curated(spark: SparkSession, path: str, kind: str) -> DataFrame:
@@ -111,7 +115,7 @@ def curate_incremental(
         days = F.broadcast(pending) if n_pending <= MAX_BROADCAST_DAYS else pending
         rows = _curate(raw.join(days, PARTITIONS, "left_semi"), source, revenue_event).select(*COLUMNS[source])
         data_path = f"{target}/{source}"
-        write_partitioned(rows, data_path, mode="overwrite" if _exists(spark, data_path) else "overwrite")
+        write_partitioned(rows, data_path)
         stored = read_curated(spark, data_path, source).join(days, PARTITIONS, "left_semi")
         counts = stored.groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
         entry = pending.join(counts, PARTITIONS, "left").select(
