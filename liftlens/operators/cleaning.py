@@ -60,14 +60,20 @@ def remove_double_marked(curated_marks: DataFrame, skew: SkewSettings | None = N
     return skew_safe_join(curated_marks, doubles, USER, "left_anti", skew)
 
 
-def log_double_mark_rate(curated_marks: DataFrame) -> dict:
-    """Compute the double-mark rate (one small aggregate), log it, and return it."""
-    row = double_mark_rate(curated_marks).first()
-    result = row.asDict() if row is not None else {"double_marked": 0, "all_users": 0, "percentage": None}
+def log_removed(counts: dict) -> dict:
+    """Log the number and percentage of users removed for being marked in both arms."""
+    doubles, users = counts.get("double_marked") or 0, counts.get("all_users") or 0
+    pct = 100.0 * doubles / users if users else None
     log.warning(
         "removing %s users marked in both arms out of %s users (%s%%)",
-        result["double_marked"],
-        result["all_users"],
-        None if result["percentage"] is None else round(result["percentage"], 3),
+        doubles,
+        users,
+        None if pct is None else round(pct, 3),
     )
-    return result
+    return {"double_marked": doubles, "all_users": users, "percentage": pct}
+
+
+def log_double_mark_rate(curated_marks: DataFrame) -> dict:
+    """Compute the double-mark rate (one small aggregate), log it, and return it."""
+    row = double_mark_rate(curated_marks).first()
+    return log_removed(row.asDict() if row is not None else {})

@@ -13,7 +13,7 @@ broadcast lookup of its campaign's groups; all segments are then computed in one
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from liftlens.config import SkewSettings
@@ -56,11 +56,25 @@ def user_campaign_summary(curated_marks: DataFrame, scope: list[str] | None = No
     )
 
 
-def clean_user_campaigns(summary: DataFrame, scope: list[str] | None = None) -> DataFrame:
-    """Drop every row of users marked in both arms. The summary holds few rows per user, so a window is cheap."""
+def clean_user_campaigns(
+    summary: DataFrame, scope: list[str] | None = None, observation: Observation | None = None
+) -> DataFrame:
+    """Drop every row of users marked in both arms. The summary holds few rows per user, so a window is cheap.
+
+    With ``observation``, the numbers of removed users (``double_marked``) and of all users (``all_users``) are
+    collected while the plan runs, at no extra pass over the data.
+    """
     user = Window.partitionBy(*(scope or []), *USER)
     both = F.bool_or(F.col("test_marked")).over(user) & F.bool_or(F.col("control_marked")).over(user)
-    return summary.withColumn("__double", both).where(~F.col("__double")).drop("__double")
+    flagged = summary.withColumn("__double", both)
+    if observation is not None:
+        first = F.row_number().over(user.orderBy(F.col("campaign_id").asc_nulls_first())) == 1
+        flagged = flagged.withColumn("__first", first).observe(
+            observation,
+            F.count_if(F.col("__first") & F.col("__double")).alias("double_marked"),
+            F.count_if(F.col("__first")).alias("all_users"),
+        ).drop("__first")
+    return flagged.where(~F.col("__double")).drop("__double")
 
 
 def first_marks(clean_summary: DataFrame) -> DataFrame:

@@ -189,15 +189,17 @@ def unmarked_spend(clean_marks: DataFrame, first_marks: DataFrame, skew: SkewSet
 
 
 def purchase_match_rate(raw_marks_valid: DataFrame, purchases: DataFrame, skew: SkewSettings | None = None) -> DataFrame:
-    """Per audience: valid purchases, those of a marked id exactly, and those matching only after lower-casing."""
+    """Per audience: valid purchases, those of a marked id exactly, and those matching only after lower-casing.
+
+    Marked ids are grouped by their lower-cased form with the set of exact spellings (a handful at most), so one
+    join on the lower-cased id answers both questions.
+    """
     marked = marked_users(raw_marks_valid).select("user_id")
-    exact = marked.select("user_id", F.lit(True).alias("__exact"))
-    lowered = marked.select(F.lower("user_id").alias("__lower")).distinct().withColumn("__ci", F.lit(True))
+    spellings = marked.groupBy(F.lower("user_id").alias("__lower")).agg(F.collect_set("user_id").alias("__ids"))
     p = purchases.select("audience", "user_id", F.lower("user_id").alias("__lower"))
-    p = skew_safe_join(p, exact, ["user_id"], "left", skew)
-    p = skew_safe_join(p, lowered, ["__lower"], "left", skew)
-    matched = F.coalesce(F.col("__exact"), F.lit(False))
-    case_only = ~matched & F.coalesce(F.col("__ci"), F.lit(False))
+    p = skew_safe_join(p, spellings, ["__lower"], "left", skew)
+    matched = F.coalesce(F.array_contains(F.col("__ids"), F.col("user_id")), F.lit(False))
+    case_only = ~matched & F.col("__ids").isNotNull()
     return p.groupBy("audience").agg(
         F.count(F.lit(1)).alias("purchases"), F.count_if(matched).alias("matched"), F.count_if(case_only).alias("case_only")
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.config import MICROS_PER_EURO, ReportSettings
@@ -316,11 +316,12 @@ def report_run(spark: SparkSession, root: str) -> DataFrame:
     """The analyst's job: ingest, remove double-marked users (logged), report all segments, write the CSV."""
     m = marks(spark, root).where(F.col("export_date").between(*MARK_DAYS))
     e = revenue_events(spark, root).where(F.col("export_date").between(*ATTRIBUTION_DAYS))
-    cleaning.log_double_mark_rate(m)
-    result = incrementality_report(m, e, groups(spark, root), SETTINGS).select(*REPORT_COLUMNS)
+    removed = Observation("double_marked_users")
+    result = incrementality_report(m, e, groups(spark, root), SETTINGS, observation=removed).select(*REPORT_COLUMNS)
     target = new_run_dir(spark, "report")
     stored = f"{target}/rows"
     result.write.mode("overwrite").parquet(stored)
+    cleaning.log_removed(removed.get)
     rows = spark.read.parquet(stored)
     sinks.write_report_csv(layout.report_layout(rows), target, CUSTOMER, *MARK_DAYS)
     return rows

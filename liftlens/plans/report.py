@@ -17,7 +17,7 @@ grows with one hot id, campaign or segment. Only a handful of rows per segment r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -72,6 +72,7 @@ def segment_inputs(
     scope: list[str] | None = None,
     weighted: DataFrame | None = None,
     summary: DataFrame | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Per segment: hypotheses, arm sizes, conversions, converters, revenue and spend (money in micros).
 
@@ -81,7 +82,7 @@ def segment_inputs(
     scope = scope or []
     if summary is None:
         summary = cohorts.user_campaign_summary(curated_marks, scope)
-    clean = cohorts.clean_user_campaigns(summary, scope)
+    clean = cohorts.clean_user_campaigns(summary, scope, observation)
     segmented = cohorts.expand_segments(
         clean, groups if "group" in kinds else None, campaigns="campaign" in kinds
     )
@@ -155,6 +156,7 @@ def incrementality_report(
     scope: list[str] | None = None,
     weighted: DataFrame | None = None,
     summary: DataFrame | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """One row per segment: ``segment_kind``, ``segment``, ``hypotheses`` and the 27 metrics.
 
@@ -162,7 +164,7 @@ def incrementality_report(
     marked-user filter of the event input is implied. Double-marked users are always removed here.
     """
     scope = scope or []
-    inputs = segment_inputs(curated_marks, events, groups, settings, kinds, scope, weighted, summary)
+    inputs = segment_inputs(curated_marks, events, groups, settings, kinds, scope, weighted, summary, observation)
     return with_metrics(
         inputs, [*scope, *SEGMENT], settings.alpha, settings.use_converters_for_significance
     )
