@@ -14,6 +14,8 @@ merge of all partials, and late rows simply add their partials whenever they arr
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -243,7 +245,12 @@ def _envelope(df: DataFrame, source: str) -> DataFrame:
 
 
 def report_from_state(spark: SparkSession, state: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
-    """The total report from the merged partial summaries stored so far."""
+    """The total report from the merged partial summaries stored so far.
+
+    The stored partials are already aggregated per (user, campaign) and per (user, second), so no key holds raw rows;
+    the join to purchases relies on adaptive skew splitting instead of a separate pass to find hot keys.
+    """
+    settings = replace(settings, skew=replace(settings.skew, salt_buckets=1))
     parts = spark.read.parquet(f"{state}/summary")
     summary = parts.groupBy(*USER, "campaign_id").agg(
         F.min("first_mark").alias("first_mark"),
