@@ -118,7 +118,7 @@ def group_lookup(groups: DataFrame | None) -> DataFrame | None:
     )
 
 
-def _checked_broadcast(small: DataFrame, source: DataFrame, max_rows: int) -> DataFrame:
+def checked_broadcast(small: DataFrame, source: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``small`` only if ``source`` (its input) has at most ``max_rows`` rows; otherwise leave the join
     to the planner, which shuffles, or broadcasts once adaptive execution has measured the side."""
     if source.count() <= max_rows:
@@ -139,7 +139,7 @@ def expand_segments(clean_summary: DataFrame, groups: DataFrame | None, campaign
     df = clean_summary
     if groups is not None:
         lookup = group_lookup(groups)
-        df = df.join(_checked_broadcast(lookup, groups, MAX_BROADCAST_GROUP_ROWS), "campaign_id", "left")
+        df = df.join(checked_broadcast(lookup, groups, MAX_BROADCAST_GROUP_ROWS), "campaign_id", "left")
         named = F.transform(
             F.coalesce(F.col("__groups"), F.array().cast("array<string>")),
             lambda g: F.struct(F.lit("group").alias("k"), g.alias("s")),
