@@ -40,7 +40,7 @@ class ReportSettings:
     """Options of one report run."""
 
     revenue_event: str = "purchase"
-    #: 'none', 'window' (documented rule) or 'collapse' (the effective rule of the original tool).
+    #: 'none', 'window' (repeats within the gap before the cutoff) or 'collapse' (one per user and amount).
     dedup: str = "none"
     dedup_gap_seconds: int = DEDUP_GAP_SECONDS
     dedup_cutoff: dt.datetime = DEDUP_CUTOFF

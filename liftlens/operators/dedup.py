@@ -5,7 +5,7 @@ The partner sometimes sends a purchase twice. Two rules are offered:
 * ``window``, the documented rule: before a cutoff, an unflagged event is a duplicate when the previous event of
   the same user and revenue, kept or not, lies at most ``gap`` seconds earlier. From the cutoff on the partner
   flags its own duplicates, so later events are all kept.
-* ``collapse``, the rule the original tool applies in effect: per user and revenue amount only the first unflagged
+* ``collapse``, the strict rule: per user and revenue amount only the first unflagged
   event survives, however far apart the events are.
 
 Flagged events and events without revenue are always kept, and users never interact.

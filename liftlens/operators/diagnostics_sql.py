@@ -1,4 +1,4 @@
-"""Reference SQL for the cleaning, cohort, diagnostic and assignment queries, written independently of the
+"""Independent SQL for the cleaning, cohort, diagnostic and assignment queries, written separately from the
 DataFrame code, for DuckDB over the raw tables registered as views under their own names.
 
 Hash columns (``user_key``, assignment scores) have no DuckDB counterpart and are left out of these statements.

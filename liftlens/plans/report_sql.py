@@ -1,4 +1,4 @@
-"""Reference SQL for the report family, written independently of the DataFrame plan.
+"""Independent SQL for the report family, written separately from the DataFrame plan.
 
 These statements run on DuckDB over the raw export tables registered as views under their own names
 (``marks_and_spend``, ``attributions``, ``legacy_marks_and_spend``, ``campaign_groups``). They follow the

@@ -1,4 +1,4 @@
-"""Hash parity with the reference implementations of XXH64, XXH32 and SHA-1."""
+"""Hash parity with the xxhash and hashlib packages for XXH64, XXH32 and SHA-1."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each report query against its independent reference SQL, on the sf0.01 tables and on the odd-rows tables."""
+"""Each query against its independent SQL statement, on the sf0.01 tables and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -49,7 +49,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_dir, folder, name):
+def test_matches_independent_sql(spark, data_dir, folder, name):
     query, sql = CASES[name]
     root = f"{data_dir}/{folder}"
     got = [tuple(r) for r in query(spark, root).collect()]
