@@ -99,7 +99,9 @@ def cumulative_report(
     ).where(F.col("step_ts") < F.col("ts"))
     per_purchase = matched.groupBy(*USER, "ts", "bought_day", "n", "revenue").agg(F.min("step_day").alias("step_day"))
     starts = per_purchase.select(*USER, "n", "revenue", F.greatest("bought_day", "step_day").alias("start_day"))
-    starts = starts.join(users, USER).where(F.col("removal_day").isNull() | (F.col("start_day") < F.col("removal_day")))
+    starts = skew_safe_join(starts, users, USER, "inner", skew).where(
+        F.col("removal_day").isNull() | (F.col("start_day") < F.col("removal_day"))
+    )
     n, rev = F.col("n"), F.col("revenue")
     conv_in = starts.select(
         *_delta(
