@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlens.config import SkewSettings
@@ -44,6 +44,37 @@ def _delta(day, **values) -> list:
     return [day.alias("day"), *[(values.get(c, F.lit(0))).cast("long").alias(c) for c in _DELTAS]]
 
 
+def daily_partials(curated_marks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Mergeable per-export-day summaries: marks and spend per (user, export day), purchases per (user, second, day).
+
+    Summaries of the same key from different runs merge with ``merge_partials``, so they can be kept incrementally.
+    """
+    mark_days = curated_marks.groupBy(*USER, "export_date").agg(
+        F.bool_or(is_mark() & F.col("is_test")).alias("test_marked"),
+        F.bool_or(is_mark() & ~F.col("is_test")).alias("control_marked"),
+        F.min(F.when(is_mark(), F.col("ts"))).alias("step_ts"),
+        F.sum(F.when(is_spend() & F.col("is_test"), F.coalesce(F.col("cost_eur"), F.lit(0)))).alias("cost"),
+    )
+    purchase_days = events.groupBy(*USER, "ts", "export_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("revenue_eur"), F.lit(0))).alias("revenue")
+    )
+    return mark_days, purchase_days
+
+
+def merge_partials(mark_days: DataFrame, purchase_days: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Combine partial summaries that share a key."""
+    marks = mark_days.groupBy(*USER, "export_date").agg(
+        F.bool_or("test_marked").alias("test_marked"),
+        F.bool_or("control_marked").alias("control_marked"),
+        F.min("step_ts").alias("step_ts"),
+        F.sum("cost").alias("cost"),
+    )
+    purchases = purchase_days.groupBy(*USER, "ts", "export_date").agg(
+        F.sum("n").alias("n"), F.sum("revenue").alias("revenue")
+    )
+    return marks, purchases
+
+
 def cumulative_report(
     curated_marks: DataFrame,
     events: DataFrame,
@@ -53,11 +84,26 @@ def cumulative_report(
     skew: SkewSettings | None = None,
 ) -> DataFrame:
     """One row per day D in [first_day, last_day]: the total report over rows exported on or before D."""
-    marks = curated_marks.where(is_mark())
-    users = marks.groupBy(*USER).agg(
-        F.min(F.when(F.col("is_test"), F.col("export_date"))).alias("first_test_day"),
-        F.min(F.when(~F.col("is_test"), F.col("export_date"))).alias("first_control_day"),
-    )
+    mark_days, purchase_days = daily_partials(curated_marks, events)
+    return cumulative_from_partials(mark_days, purchase_days, first_day, last_day, alpha, skew)
+
+
+def cumulative_from_partials(
+    mark_days: DataFrame,
+    purchase_days: DataFrame,
+    first_day,
+    last_day,
+    alpha: float = 0.05,
+    skew: SkewSettings | None = None,
+) -> DataFrame:
+    """The cumulative report from merged per-export-day summaries (see ``daily_partials``).
+
+    ``first_day`` and ``last_day`` may be dates or date columns, such as scalar subqueries.
+    """
+    users = mark_days.groupBy(*USER).agg(
+        F.min(F.when(F.col("test_marked"), F.col("export_date"))).alias("first_test_day"),
+        F.min(F.when(F.col("control_marked"), F.col("export_date"))).alias("first_control_day"),
+    ).where(F.col("first_test_day").isNotNull() | F.col("first_control_day").isNotNull())
     users = users.select(
         *USER,
         F.least("first_test_day", "first_control_day").alias("enrol_day"),
@@ -86,16 +132,9 @@ def cumulative_report(
         )
     )
     # Earliest mark time exported on each day, per user: a purchase counts from the first such day before it.
-    steps = marks.groupBy(*USER, "export_date").agg(F.min("ts").alias("step_ts"))
-    bought = events.groupBy(*USER, "ts", "export_date").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("revenue_eur"), F.lit(0))).alias("revenue")
-    )
+    steps = mark_days.where(F.col("step_ts").isNotNull()).select(*USER, F.col("export_date").alias("step_day"), "step_ts")
     matched = skew_safe_join(
-        bought.withColumnRenamed("export_date", "bought_day"),
-        steps.withColumnRenamed("export_date", "step_day"),
-        USER,
-        "inner",
-        skew,
+        purchase_days.withColumnRenamed("export_date", "bought_day"), steps, USER, "inner", skew
     ).where(F.col("step_ts") < F.col("ts"))
     per_purchase = matched.groupBy(*USER, "ts", "bought_day", "n", "revenue").agg(F.min("step_day").alias("step_day"))
     starts = per_purchase.select(*USER, "n", "revenue", F.greatest("bought_day", "step_day").alias("start_day"))
@@ -138,9 +177,8 @@ def cumulative_report(
     )
     # Test-arm spend per user and export day; it stops counting when the user is removed.
     spend = (
-        curated_marks.where(is_spend() & F.col("is_test"))
-        .groupBy(*USER, "export_date")
-        .agg(F.sum(F.coalesce(F.col("cost_eur"), F.lit(0))).alias("cost"))
+        mark_days.where(F.col("cost").isNotNull())
+        .select(*USER, "export_date", "cost")
         .join(users.select(*USER, "removal_day"), USER, "left")
         .where(F.col("removal_day").isNull() | (F.col("export_date") < F.col("removal_day")))
     )
@@ -152,15 +190,14 @@ def cumulative_report(
     for part in (size_out, conv_in, conv_out, cvt_in, cvt_out, spend_in, spend_out):
         deltas = deltas.unionByName(part)
     per_day = deltas.groupBy("day").agg(*[F.sum(c).alias(c) for c in _DELTAS])
-    spark = curated_marks.sparkSession
-    requested = spark.range(1).select(
-        F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day")
-    )
+    first = first_day if isinstance(first_day, Column) else F.lit(first_day)
+    last = last_day if isinstance(last_day, Column) else F.lit(last_day)
+    requested = mark_days.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
     days = per_day.join(requested, "day", "full")
     # One row per day: the running sum is a global window over a few hundred rows at most.
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = days.select(
         "day", *[F.coalesce(F.sum(F.coalesce(F.col(c), F.lit(0))).over(running), F.lit(0)).alias(c) for c in _DELTAS]
-    ).where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    ).where(F.col("day").between(first, last))
     out = with_metrics(totals.withColumn("hypotheses", F.lit(1)), ["day"], alpha)
     return out.withColumnRenamed("day", "as_of")

@@ -14,8 +14,6 @@ merge of all partials, and late rows simply add their partials whenever they arr
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +22,6 @@ from pyspark.sql.types import StructType
 from liftlens.config import ReportSettings
 from liftlens.functions.timestamps import utc_date
 from liftlens.operators import cohorts
-from liftlens.operators.dedup import event_copies
 from liftlens.operators.ingest import (
     CURATED_EVENT_COLUMNS,
     CURATED_MARKS_COLUMNS,
@@ -33,7 +30,7 @@ from liftlens.operators.ingest import (
     is_mark,
 )
 from liftlens.operators.skew import skew_safe_join
-from liftlens.plans.report import incrementality_report
+from liftlens.plans.cumulative import cumulative_from_partials, daily_partials, merge_partials
 from liftlens.sources.curated import PARTITIONS, read_curated
 from liftlens.sources.tables import ATTRIBUTIONS, CURATED_MARKS_AND_SPEND, MARKS_AND_SPEND
 
@@ -244,24 +241,10 @@ def _envelope(df: DataFrame, source: str) -> DataFrame:
     return df.select(*cols)
 
 
-def report_from_state(spark: SparkSession, state: str, settings: ReportSettings = ReportSettings()) -> DataFrame:
-    """The total report from the merged partial summaries stored so far.
-
-    The stored partials are already aggregated per (user, campaign) and per (user, second), so no key holds raw rows;
-    the join to purchases relies on adaptive skew splitting instead of a separate pass to find hot keys.
-    """
-    settings = replace(settings, skew=replace(settings.skew, salt_buckets=1))
-    parts = spark.read.parquet(f"{state}/summary")
-    summary = parts.groupBy(*USER, "campaign_id").agg(
-        F.min("first_mark").alias("first_mark"),
-        F.bool_or("test_marked").alias("test_marked"),
-        F.bool_or("control_marked").alias("control_marked"),
-        F.sum("spend").alias("spend"),
-        F.sum("clicks").alias("clicks"),
-    )
-    copies = spark.read.parquet(f"{state}/copies")
-    weighted = copies.groupBy(*USER, "revenue_eur", "ts", "appsflyer_deduplicated").agg(F.sum("copies").alias("n"))
-    return incrementality_report(None, None, None, settings, ("total",), weighted=weighted, summary=summary)
+def _merged_state(spark: SparkSession, state: str):
+    marks = spark.read.parquet(f"{state}/mark_days").drop("batch_id")
+    purchases = spark.read.parquet(f"{state}/purchase_days").drop("batch_id")
+    return merge_partials(marks, purchases)
 
 
 def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
@@ -271,11 +254,16 @@ def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
         try:
             marks = curate_marks_and_spend(batch.where(F.col("source") == "marks_and_spend"))
             events = curate_revenue_events(batch.where(F.col("source") == "attributions"), revenue_event)
-            _versioned_writer(f"{state}/summary")(cohorts.user_campaign_summary(marks), batch_id)
-            _versioned_writer(f"{state}/copies")(event_copies(events), batch_id)
-            as_of = batch.agg(F.max("export_date")).scalar()
-            report = report_from_state(spark, state, settings).withColumn("as_of", as_of)
-            _versioned_writer(f"{state}/reports")(report, batch_id)
+            mark_days, purchase_days = daily_partials(marks, events)
+            _versioned_writer(f"{state}/mark_days")(mark_days, batch_id)
+            _versioned_writer(f"{state}/purchase_days")(purchase_days, batch_id)
+            first_day = batch.agg(F.min("export_date")).scalar()
+            last_day = batch.agg(F.max("export_date")).scalar()
+            merged_marks, merged_purchases = _merged_state(spark, state)
+            reports = cumulative_from_partials(
+                merged_marks, merged_purchases, first_day, last_day, settings.alpha, settings.skew
+            )
+            _versioned_writer(f"{state}/reports")(reports, batch_id)
         finally:
             batch.unpersist()
 
@@ -292,7 +280,12 @@ def report_stream(
     available_now: bool = True,
     files_per_trigger: int = 1,
 ) -> StreamingQuery:
-    """Keep the total report current: each micro-batch stores its partial summaries and emits the report so far."""
+    """Keep the total report current.
+
+    Each micro-batch stores per-export-day partial summaries of its rows, merges them with those stored so far, and
+    emits the total report as of each export day it delivered: a micro-batch of several days emits several reports
+    from one computation.
+    """
     marks = _envelope(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger), "marks_and_spend")
     events = _envelope(export_stream(spark, events_landing, ATTRIBUTIONS, files_per_trigger), "attributions")
     writer = (
@@ -303,8 +296,16 @@ def report_stream(
     return _run(writer, available_now)
 
 
+def emitted_reports(spark: SparkSession, state: str) -> DataFrame:
+    """Every emitted report, one per export day, with the micro-batch that emitted it."""
+    return spark.read.parquet(f"{state}/reports")
+
+
 def latest_report(spark: SparkSession, state: str) -> DataFrame:
-    """The report emitted by the latest micro-batch."""
-    reports = spark.read.parquet(f"{state}/reports")
-    last = reports.agg(F.max("batch_id")).scalar()
-    return reports.where(F.col("batch_id") == last).select(*STREAM_REPORT_COLUMNS)
+    """The report as of the latest export day received."""
+    reports = emitted_reports(spark, state)
+    last = reports.agg(F.max(F.struct("batch_id", "as_of"))).scalar()
+    latest = reports.where(F.struct("batch_id", "as_of") == last)
+    return latest.select(
+        F.lit("total").alias("segment_kind"), F.lit("total").alias("segment"), *STREAM_REPORT_COLUMNS[2:]
+    )
