@@ -40,8 +40,9 @@ _DELTAS = [
 ]
 
 
-def _delta(day, **values) -> list:
-    return [day.alias("day"), *[(values.get(c, F.lit(0))).cast("long").alias(c) for c in _DELTAS]]
+def _delta_struct(day, **values):
+    """A change on ``day`` (NULL: never) to the running totals."""
+    return F.struct(day.alias("day"), *[values.get(c, F.lit(0)).cast("long").alias(c) for c in _DELTAS])
 
 
 def daily_partials(curated_marks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -111,26 +112,13 @@ def cumulative_from_partials(
             F.col("first_test_day").isNotNull() & F.col("first_control_day").isNotNull(),
             F.greatest("first_test_day", "first_control_day"),
         ).alias("removal_day"),
-        (F.col("first_control_day").isNull() | (F.col("first_test_day") <= F.col("first_control_day"))).alias(
-            "is_test"
-        ),
+        F.when(F.col("first_control_day").isNull(), F.lit(True))
+        .when(F.col("first_test_day").isNull(), F.lit(False))
+        .otherwise(F.col("first_test_day") <= F.col("first_control_day"))
+        .alias("is_test"),
     )
-    # Arm sizes: +1 on enrolment, -1 on removal.
     test = F.col("is_test")
-    size_in = users.select(
-        *_delta(
-            F.col("enrol_day"),
-            test_size=F.when(test, 1).otherwise(0),
-            control_size=F.when(test, 0).otherwise(1),
-        )
-    )
-    size_out = users.where(F.col("removal_day").isNotNull()).select(
-        *_delta(
-            F.col("removal_day"),
-            test_size=F.when(test, -1).otherwise(0),
-            control_size=F.when(test, 0).otherwise(-1),
-        )
-    )
+    removal = F.col("removal_day")
     # Earliest mark time exported on each day, per user: a purchase counts from the first such day before it.
     steps = mark_days.where(F.col("step_ts").isNotNull()).select(*USER, F.col("export_date").alias("step_day"), "step_ts")
     matched = skew_safe_join(
@@ -138,57 +126,73 @@ def cumulative_from_partials(
     ).where(F.col("step_ts") < F.col("ts"))
     per_purchase = matched.groupBy(*USER, "ts", "bought_day", "n", "revenue").agg(F.min("step_day").alias("step_day"))
     starts = per_purchase.select(*USER, "n", "revenue", F.greatest("bought_day", "step_day").alias("start_day"))
-    starts = skew_safe_join(starts, users, USER, "inner", skew).where(
-        F.col("removal_day").isNull() | (F.col("start_day") < F.col("removal_day"))
-    )
-    n, rev = F.col("n"), F.col("revenue")
-    conv_in = starts.select(
-        *_delta(
-            F.col("start_day"),
-            test_conversions=F.when(test, n).otherwise(0),
-            control_conversions=F.when(test, 0).otherwise(n),
-            test_revenue_micros=F.when(test, rev).otherwise(0),
-            control_revenue_micros=F.when(test, 0).otherwise(rev),
-        )
-    )
-    conv_out = starts.where(F.col("removal_day").isNotNull()).select(
-        *_delta(
-            F.col("removal_day"),
-            test_conversions=F.when(test, -n).otherwise(0),
-            control_conversions=F.when(test, 0).otherwise(-n),
-            test_revenue_micros=F.when(test, -rev).otherwise(0),
-            control_revenue_micros=F.when(test, 0).otherwise(-rev),
-        )
+    # Per user: purchases that ever count, summed by their start day, and the earliest start (the converter day).
+    counted = skew_safe_join(starts, users, USER, "inner", skew).where(
+        removal.isNull() | (F.col("start_day") < removal)
     )
-    converters = starts.groupBy(*USER, "is_test", "removal_day").agg(F.min("start_day").alias("start_day"))
-    cvt_in = converters.select(
-        *_delta(
-            F.col("start_day"),
-            test_converters=F.when(test, 1).otherwise(0),
-            control_converters=F.when(test, 0).otherwise(1),
-        )
-    )
-    cvt_out = converters.where(F.col("removal_day").isNotNull()).select(
-        *_delta(
-            F.col("removal_day"),
-            test_converters=F.when(test, -1).otherwise(0),
-            control_converters=F.when(test, 0).otherwise(-1),
-        )
+    per_start = counted.groupBy(*USER, "is_test", "removal_day", "enrol_day", "start_day").agg(
+        F.sum("n").alias("n"), F.sum("revenue").alias("revenue")
     )
+    # Each user-level row becomes the day it starts counting (+) and, if removed, the day it stops (-).
+    n, rev = F.col("n"), F.col("revenue")
+    first_start = F.min("start_day").over(Window.partitionBy(*USER))
+    conv = per_start.withColumn("first_start", first_start)
+    conv_deltas = conv.select(
+        F.explode(
+            F.array(
+                _delta_struct(
+                    F.col("start_day"),
+                    test_conversions=F.when(test, n).otherwise(0),
+                    control_conversions=F.when(test, 0).otherwise(n),
+                    test_revenue_micros=F.when(test, rev).otherwise(0),
+                    control_revenue_micros=F.when(test, 0).otherwise(rev),
+                    test_converters=F.when(test & (F.col("start_day") == F.col("first_start")), 1).otherwise(0),
+                    control_converters=F.when(~test & (F.col("start_day") == F.col("first_start")), 1).otherwise(0),
+                ),
+                _delta_struct(
+                    removal,
+                    test_conversions=F.when(test, -n).otherwise(0),
+                    control_conversions=F.when(test, 0).otherwise(-n),
+                    test_revenue_micros=F.when(test, -rev).otherwise(0),
+                    control_revenue_micros=F.when(test, 0).otherwise(-rev),
+                    test_converters=F.when(test & (F.col("start_day") == F.col("first_start")), -1).otherwise(0),
+                    control_converters=F.when(~test & (F.col("start_day") == F.col("first_start")), -1).otherwise(0),
+                ),
+            )
+        ).alias("d")
+    ).select("d.*")
+    size_deltas = users.select(
+        F.explode(
+            F.array(
+                _delta_struct(
+                    F.col("enrol_day"),
+                    test_size=F.when(test, 1).otherwise(0),
+                    control_size=F.when(test, 0).otherwise(1),
+                ),
+                _delta_struct(
+                    removal,
+                    test_size=F.when(test, -1).otherwise(0),
+                    control_size=F.when(test, 0).otherwise(-1),
+                ),
+            )
+        ).alias("d")
+    ).select("d.*")
     # Test-arm spend per user and export day; it stops counting when the user is removed.
     spend = (
         mark_days.where(F.col("cost").isNotNull())
         .select(*USER, "export_date", "cost")
         .join(users.select(*USER, "removal_day"), USER, "left")
-        .where(F.col("removal_day").isNull() | (F.col("export_date") < F.col("removal_day")))
-    )
-    spend_in = spend.select(*_delta(F.col("export_date"), spend_micros=F.col("cost")))
-    spend_out = spend.where(F.col("removal_day").isNotNull()).select(
-        *_delta(F.col("removal_day"), spend_micros=-F.col("cost"))
+        .where(removal.isNull() | (F.col("export_date") < removal))
     )
-    deltas = size_in
-    for part in (size_out, conv_in, conv_out, cvt_in, cvt_out, spend_in, spend_out):
-        deltas = deltas.unionByName(part)
+    spend_deltas = spend.select(
+        F.explode(
+            F.array(
+                _delta_struct(F.col("export_date"), spend_micros=F.col("cost")),
+                _delta_struct(removal, spend_micros=-F.col("cost")),
+            )
+        ).alias("d")
+    ).select("d.*")
+    deltas = size_deltas.unionByName(conv_deltas).unionByName(spend_deltas).where(F.col("day").isNotNull())
     per_day = deltas.groupBy("day").agg(*[F.sum(c).alias(c) for c in _DELTAS])
     first = first_day if isinstance(first_day, Column) else F.lit(first_day)
     last = last_day if isinstance(last_day, Column) else F.lit(last_day)
