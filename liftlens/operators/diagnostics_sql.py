@@ -190,3 +190,35 @@ SELECT experiment, audience, control_share,
        END AS salt_used
 FROM experiments"""
 
+
+_RANK = "CASE WHEN appsflyer_deduplicated IS NULL THEN 0 WHEN NOT appsflyer_deduplicated THEN 1 ELSE 2 END"
+
+DEDUP_WINDOW_SQL = f"""
+WITH {_MS}, {_EVENTS}
+SELECT user_id, ts, revenue_eur, appsflyer_deduplicated FROM (
+  SELECT *, CASE WHEN ts < 1710460800 THEN lag(ts) OVER (
+      PARTITION BY user_id, revenue_eur, ts < 1710460800 ORDER BY ts, {_RANK}) END AS prev
+  FROM ev)
+WHERE ts >= 1710460800 OR appsflyer_deduplicated IS TRUE OR revenue_eur IS NULL OR prev IS NULL OR ts - prev > 60"""
+
+DEDUP_COLLAPSE_SQL = f"""
+WITH {_MS}, {_EVENTS}
+SELECT user_id, ts, revenue_eur, appsflyer_deduplicated FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, revenue_eur ORDER BY ts, {_RANK}) AS rn FROM ev)
+WHERE rn = 1 OR appsflyer_deduplicated IS TRUE OR revenue_eur IS NULL"""
+
+OBSERVED_CONTROL_SHARE_SQL = f"""
+WITH {_CLEAN},
+firsts AS (
+  SELECT audience, user_id, arg_min(is_test, ts * 2 + CASE WHEN is_test THEN 0 ELSE 1 END) AS is_test
+  FROM clean WHERE event_type = 'mark' GROUP BY audience, user_id),
+per_audience AS (
+  SELECT audience, count(*) AS users, count(*) FILTER (WHERE NOT is_test) AS control_users FROM firsts GROUP BY audience),
+valid AS (
+  SELECT * FROM experiments
+  WHERE (salt IS NOT NULL) <> (reshuffle_date IS NOT NULL) AND control_share BETWEEN 0 AND 1),
+current AS (
+  SELECT audience, arg_max(control_share, (reshuffle_date, experiment)) AS configured_share FROM valid
+  WHERE reshuffle_date IS NOT NULL AND reshuffle_date <= DATE '2024-03-01' GROUP BY audience)
+SELECT p.audience, p.users, p.control_users, p.control_users / p.users AS observed_share, c.configured_share
+FROM per_audience p LEFT JOIN current c USING (audience)"""

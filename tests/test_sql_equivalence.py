@@ -44,6 +44,9 @@ CASES = {
     "quarantine_invalid_rows": (jobs.quarantine_invalid_rows, dsql.QUARANTINE_INVALID_ROWS_SQL),
     "purchase_match_rate": (jobs.purchase_match_rate, dsql.PURCHASE_MATCH_RATE_SQL),
     "experiment_salts": (jobs.experiment_salts, dsql.EXPERIMENT_SALTS_SQL),
+    "ingest_attributions_dedup_window": (jobs.ingest_attributions_dedup_window, dsql.DEDUP_WINDOW_SQL),
+    "ingest_attributions_dedup_collapse": (jobs.ingest_attributions_dedup_collapse, dsql.DEDUP_COLLAPSE_SQL),
+    "observed_control_share": (jobs.observed_control_share, dsql.OBSERVED_CONTROL_SHARE_SQL),
 }
 
 
