@@ -222,3 +222,7 @@ current AS (
   WHERE reshuffle_date IS NOT NULL AND reshuffle_date <= DATE '2024-03-01' GROUP BY audience)
 SELECT p.audience, p.users, p.control_users, p.control_users / p.users AS observed_share, c.configured_share
 FROM per_audience p LEFT JOIN current c USING (audience)"""
+
+EXPORT_ARM_MEMBERS_SQL = f"""
+WITH {_MS}
+SELECT DISTINCT audience, export_date, CASE WHEN is_test THEN 'test' ELSE 'control' END AS arm, user_id FROM ms"""

@@ -220,3 +220,45 @@ ARM_OUTCOMES_BY_SEGMENT_SQL = report_sql(
     " cc AS control_conversions, uc AS control_converters, rc / 1e6 AS control_revenue FROM report"
 )
 AD_SPEND_BY_SEGMENT_SQL = report_sql(select="SELECT segment_kind, segment, s AS ad_spend FROM report")
+
+
+def _dedup_impact_part(method: str) -> str:
+    select = f"""
+SELECT '{method}' AS method, (SELECT count(*) FROM evd) AS purchase_rows,
+  CASE WHEN ok = 1 THEN ct END AS test_conversions, CASE WHEN ok = 1 THEN cc END AS control_conversions,
+  CASE WHEN ok = 1 THEN rt / 1e6 END AS test_revenue, CASE WHEN ok = 1 THEN rc / 1e6 END AS control_revenue,
+  CASE WHEN ok = 1 THEN (rt - rc * k) / 1e6 END AS incremental_revenue,
+  CASE WHEN ok = 1 THEN ((rt - rc * k) / 1e6) / nullif(s, 0) END AS iroas
+FROM report"""
+    return f"SELECT * FROM ({report_sql(('total',), dedup=method, select=select)})"
+
+
+DEDUP_IMPACT_SQL = "\nUNION ALL\n".join(_dedup_impact_part(m) for m in ("none", "window", "collapse"))
+
+_METRIC_ORDER = [
+    "ad_spend", "total_revenue", "test_size", "test_conversions", "test_converters", "test_revenue", "control_size",
+    "control_conversions", "control_converters", "control_revenue", "arm_ratio", "scaled_control_conversions",
+    "scaled_control_revenue", "incremental_conversions", "incremental_converters", "incremental_revenue",
+    "test_revenue_per_conversion", "control_revenue_per_conversion", "test_cvr", "control_cvr", "cvr_lift", "iroas",
+    "cost_per_incremental_converter", "icpa", "chi2", "p_value", "significant",
+]
+
+
+def _layout_sql() -> str:
+    values = ", ".join(
+        f"('{m}', {i + 1}, CAST({'CAST(significant AS INTEGER)' if m == 'significant' else m} AS DOUBLE))"
+        for i, m in enumerate(_METRIC_ORDER)
+    )
+    return f"""
+WITH r AS ({REPORT_ALL_SEGMENTS_SQL}),
+ordered AS (
+  SELECT *, CAST(CASE WHEN segment_kind = 'total' THEN 0 ELSE row_number() OVER (
+      ORDER BY CASE segment_kind WHEN 'total' THEN 0 WHEN 'group' THEN 1 ELSE 2 END,
+               CASE WHEN segment_kind = 'campaign' THEN CAST(substr(segment, 3) AS BIGINT) END, segment) - 1 END
+    AS INTEGER) AS segment_order
+  FROM r)
+SELECT v.metric, CAST(v.metric_order AS INTEGER) AS metric_order, o.segment, o.segment_order, v.value
+FROM ordered o, LATERAL (VALUES {values}) AS v(metric, metric_order, value)"""
+
+
+REPORT_LAYOUT_SQL = _layout_sql()

@@ -47,6 +47,10 @@ CASES = {
     "ingest_attributions_dedup_window": (jobs.ingest_attributions_dedup_window, dsql.DEDUP_WINDOW_SQL),
     "ingest_attributions_dedup_collapse": (jobs.ingest_attributions_dedup_collapse, dsql.DEDUP_COLLAPSE_SQL),
     "observed_control_share": (jobs.observed_control_share, dsql.OBSERVED_CONTROL_SHARE_SQL),
+    "export_arm_members": (jobs.export_arm_members, dsql.EXPORT_ARM_MEMBERS_SQL),
+    "dedup_impact": (jobs.dedup_impact, report_sql.DEDUP_IMPACT_SQL),
+    "report_layout": (jobs.report_layout, report_sql.REPORT_LAYOUT_SQL),
+    "export_report_csv": (jobs.export_report_csv, report_sql.REPORT_LAYOUT_SQL),
 }
 
 
