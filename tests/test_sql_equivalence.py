@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from liftlens.operators import assignment_sql as asql
 from liftlens.operators import diagnostics_sql as dsql
 from liftlens.plans import jobs, report_sql
 
@@ -51,6 +52,11 @@ CASES = {
     "dedup_impact": (jobs.dedup_impact, report_sql.DEDUP_IMPACT_SQL),
     "report_layout": (jobs.report_layout, report_sql.REPORT_LAYOUT_SQL),
     "export_report_csv": (jobs.export_report_csv, report_sql.REPORT_LAYOUT_SQL),
+    "assignment_scores": (jobs.assignment_scores, asql.ASSIGNMENT_SCORES_SQL),
+    "assign_arms": (jobs.assign_arms, asql.ASSIGN_ARMS_SQL),
+    "control_share_sweep": (jobs.control_share_sweep, asql.CONTROL_SHARE_SWEEP_SQL),
+    "reshuffle_arm_changes": (jobs.reshuffle_arm_changes, asql.RESHUFFLE_ARM_CHANGES_SQL),
+    "assignment_audit": (jobs.assignment_audit, asql.ASSIGNMENT_AUDIT_SQL),
 }
 
 
