@@ -79,7 +79,9 @@ def clean_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def purchases(spark: SparkSession, root: str) -> DataFrame:
     """Purchases of marked users (ingest_attributions rows), not yet written."""
-    return revenue_events_of_marked_users(revenue_events(spark, root), marks(spark, root), SETTINGS.skew)
+    return revenue_events_of_marked_users(revenue_events(spark, root), marks(spark, root), SETTINGS.skew).select(
+        *CURATED_EVENT_COLUMNS
+    )
 
 
 # ---------------------------------------------------------------- ingest and curation

@@ -6,6 +6,7 @@ import pytest
 
 from liftlens.operators import assignment_sql as asql
 from liftlens.operators import diagnostics_sql as dsql
+from liftlens.operators import ingest_sql as isql
 from liftlens.plans import jobs, report_sql
 
 from .compare import duckdb_over, same_rows
@@ -57,6 +58,13 @@ CASES = {
     "control_share_sweep": (jobs.control_share_sweep, asql.CONTROL_SHARE_SWEEP_SQL),
     "reshuffle_arm_changes": (jobs.reshuffle_arm_changes, asql.RESHUFFLE_ARM_CHANGES_SQL),
     "assignment_audit": (jobs.assignment_audit, asql.ASSIGNMENT_AUDIT_SQL),
+    "ingest_marks_and_spend": (jobs.ingest_marks_and_spend, isql.INGEST_MARKS_AND_SPEND_SQL),
+    "read_curated_days": (jobs.read_curated_days, isql.READ_CURATED_DAYS_SQL),
+    "remove_double_marked": (jobs.remove_double_marked, isql.REMOVE_DOUBLE_MARKED_SQL),
+    "upgrade_legacy_curated": (jobs.upgrade_legacy_curated, isql.UPGRADE_LEGACY_CURATED_SQL),
+    "ingest_attributions": (jobs.ingest_attributions, isql.INGEST_ATTRIBUTIONS_SQL),
+    "purchases": (jobs.purchases, isql.INGEST_ATTRIBUTIONS_SQL),
+    "user_id_hashes": (jobs.user_id_hashes, isql.USER_ID_HASHES_SQL),
 }
 
 
