@@ -226,3 +226,11 @@ FROM per_audience p LEFT JOIN current c USING (audience)"""
 EXPORT_ARM_MEMBERS_SQL = f"""
 WITH {_MS}
 SELECT DISTINCT audience, export_date, CASE WHEN is_test THEN 'test' ELSE 'control' END AS arm, user_id FROM ms"""
+
+DAILY_NEW_MARKS_SQL = f"""
+WITH {_MS},
+firsts AS (SELECT user_id, min(ts * 2 + CASE WHEN is_test THEN 0 ELSE 1 END) AS code
+           FROM ms WHERE event_type = 'mark' GROUP BY user_id)
+SELECT DATE '1970-01-01' + CAST(floor((code // 2) / 86400) AS INTEGER) AS mark_date, code % 2 = 0 AS is_test,
+       count(*) AS new_users
+FROM firsts GROUP BY ALL"""

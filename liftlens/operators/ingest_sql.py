@@ -100,3 +100,41 @@ USER_ID_HASHES_SQL = f"""
 SELECT user_id, user_key FROM ({with_user_key('''
   SELECT DISTINCT user_id FROM (SELECT user_id FROM marks_and_spend UNION ALL SELECT user_id FROM attributions)
   WHERE length(user_id) = 36''')})"""
+
+CURATE_EXPORTS_INCREMENTAL_SQL = """
+SELECT audience, 'marks_and_spend' AS source, export_date,
+       count(*) FILTER (WHERE ab_test_group IN ('test', 'control') AND length(user_id) = 36) AS rows
+FROM marks_and_spend GROUP BY audience, export_date
+UNION ALL
+SELECT audience, 'attributions', export_date,
+       count(*) FILTER (WHERE partner_event = 'purchase' AND length(user_id) = 36)
+FROM attributions GROUP BY audience, export_date"""
+
+VALID_ARMS_SQL = "SELECT * FROM marks_and_spend WHERE ab_test_group IN ('test', 'control')"
+
+ENCODE_ARMS_SQL = """
+SELECT ts, user_id, ab_test_group = 'test' AS is_test, campaign_id, audience, export_date
+FROM marks_and_spend WHERE ab_test_group IN ('test', 'control')"""
+
+SELECT_KNOWN_COLUMNS_SQL = """
+SELECT ts, user_id, ab_test_group, campaign_id, cost_eur, event_type, audience, export_date, 'marks_and_spend' AS source,
+       NULL::VARCHAR AS partner_event, NULL::BIGINT AS revenue_eur, NULL::BOOLEAN AS appsflyer_deduplicated
+FROM marks_and_spend
+UNION ALL
+SELECT ts, user_id, NULL, NULL, NULL, NULL, audience, export_date, 'attributions', partner_event, revenue_eur,
+       appsflyer_deduplicated
+FROM attributions"""
+
+VALID_USER_IDS_SQL = f"SELECT * FROM ({SELECT_KNOWN_COLUMNS_SQL}) WHERE length(user_id) = 36"
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+SELECT source, audience, export_date, ts, {_ts('ts')} AS epoch_seconds FROM ({SELECT_KNOWN_COLUMNS_SQL})"""
+
+MARK_EVENTS_SQL = f"""
+SELECT ts, user_id, user_key, is_test, campaign_id, audience, export_date FROM ({_MARKS_KEYED}) WHERE event_type = 'mark'"""
+
+FILTER_CAMPAIGNS_SQL = f"""
+WITH clean AS ({REMOVE_DOUBLE_MARKED_SQL})
+SELECT c.campaign_id, c.ts, c.user_id, c.user_key, c.is_test, c.cost_eur, c.event_type, c.audience, c.export_date,
+       g.segment
+FROM clean c JOIN (SELECT DISTINCT segment, campaign_id FROM campaign_groups) g ON c.campaign_id = g.campaign_id"""

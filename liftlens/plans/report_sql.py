@@ -262,3 +262,21 @@ FROM ordered o, LATERAL (VALUES {values}) AS v(metric, metric_order, value)"""
 
 
 REPORT_LAYOUT_SQL = _layout_sql()
+
+
+def _report_columns_sql(columns: list[str]) -> str:
+    return f"SELECT segment_kind, segment, {', '.join(columns)} FROM ({REPORT_ALL_SEGMENTS_SQL})"
+
+
+SCALED_CONTROL_SQL = _report_columns_sql(["arm_ratio", "scaled_control_conversions", "scaled_control_revenue"])
+INCREMENTAL_METRICS_SQL = _report_columns_sql(["incremental_conversions", "incremental_converters", "incremental_revenue"])
+COST_EFFICIENCY_SQL = _report_columns_sql(["iroas", "icpa", "cost_per_incremental_converter"])
+CONVERSION_RATES_SQL = _report_columns_sql(
+    ["test_revenue_per_conversion", "control_revenue_per_conversion", "test_cvr", "control_cvr", "cvr_lift"]
+)
+CHI_SQUARED_TEST_SQL = _report_columns_sql(["chi2", "p_value"])
+BONFERRONI_SQL = _report_columns_sql(["hypotheses", "p_value", "significant"])
+STREAM_REPORT_TOTAL_SQL = f"""
+SELECT segment_kind, segment, hypotheses, test_size, control_size, test_conversions, control_conversions, test_revenue,
+       control_revenue, ad_spend, incremental_revenue, iroas, chi2, p_value, significant
+FROM ({REPORT_TOTAL_SQL})"""

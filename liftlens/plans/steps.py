@@ -67,7 +67,10 @@ def filter_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned marks and spend of the campaigns each named group lists, tagged with the group."""
     clean = cleaning.remove_double_marked(jobs.marks(spark, root), jobs.SETTINGS.skew)
     groups = jobs.groups(spark, root).select("segment", "campaign_id").distinct()
-    return clean.join(checked_broadcast(groups, groups, cohorts.MAX_BROADCAST_GROUP_ROWS), "campaign_id")
+    joined = clean.join(checked_broadcast(groups, groups, cohorts.MAX_BROADCAST_GROUP_ROWS), "campaign_id")
+    return joined.select(
+        "campaign_id", "ts", "user_id", "user_key", "is_test", "cost_eur", "event_type", "audience", "export_date", "segment"
+    )
 
 
 def expand_segments(spark: SparkSession, root: str) -> DataFrame:
