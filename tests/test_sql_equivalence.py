@@ -7,7 +7,7 @@ import pytest
 from liftlens.operators import assignment_sql as asql
 from liftlens.operators import diagnostics_sql as dsql
 from liftlens.operators import ingest_sql as isql
-from liftlens.plans import jobs, report_sql
+from liftlens.plans import jobs, report_sql, steps
 
 from .compare import duckdb_over, same_rows
 
@@ -65,6 +65,16 @@ CASES = {
     "ingest_attributions": (jobs.ingest_attributions, isql.INGEST_ATTRIBUTIONS_SQL),
     "purchases": (jobs.purchases, isql.INGEST_ATTRIBUTIONS_SQL),
     "user_id_hashes": (jobs.user_id_hashes, isql.USER_ID_HASHES_SQL),
+    "curate_exports_incremental": (jobs.curate_exports_incremental, isql.CURATE_EXPORTS_INCREMENTAL_SQL),
+    "valid_arms": (steps.valid_arms, isql.VALID_ARMS_SQL),
+    "encode_arms": (steps.encode_arms, isql.ENCODE_ARMS_SQL),
+    "select_known_columns": (steps.select_known_columns, isql.SELECT_KNOWN_COLUMNS_SQL),
+    "valid_user_ids": (steps.valid_user_ids, isql.VALID_USER_IDS_SQL),
+    "normalize_timestamps": (steps.normalize_timestamps, isql.NORMALIZE_TIMESTAMPS_SQL),
+    "mark_events": (steps.mark_events, isql.MARK_EVENTS_SQL),
+    "filter_campaigns": (steps.filter_campaigns, isql.FILTER_CAMPAIGNS_SQL),
+    "scaled_control": (steps.scaled_control, report_sql.SCALED_CONTROL_SQL),
+    "bonferroni": (steps.bonferroni, report_sql.BONFERRONI_SQL),
 }
 
 
