@@ -1,0 +1 @@
+"""DataFrame operators: validation, cleaning, duplicate rules, cohorts, assignment, diagnostics and sketches."""

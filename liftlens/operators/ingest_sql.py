@@ -138,3 +138,8 @@ WITH clean AS ({REMOVE_DOUBLE_MARKED_SQL})
 SELECT c.campaign_id, c.ts, c.user_id, c.user_key, c.is_test, c.cost_eur, c.event_type, c.audience, c.export_date,
        g.segment
 FROM clean c JOIN (SELECT DISTINCT segment, campaign_id FROM campaign_groups) g ON c.campaign_id = g.campaign_id"""
+
+REVENUE_EVENTS_SQL = f"""
+SELECT {_EVENT_COLUMNS} FROM ({with_user_key(f'''
+  SELECT {_ts('ts')} AS ts, user_id, revenue_eur, appsflyer_deduplicated, audience, export_date
+  FROM attributions WHERE partner_event = 'purchase' AND length(user_id) = 36''')})"""
