@@ -241,10 +241,32 @@ def _envelope(df: DataFrame, source: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _merged_state(spark: SparkSession, state: str):
-    marks = spark.read.parquet(f"{state}/mark_days").drop("batch_id")
-    purchases = spark.read.parquet(f"{state}/purchase_days").drop("batch_id")
-    return merge_partials(marks, purchases)
+def _previous_version(spark: SparkSession, table: str, batch_id: int) -> int | None:
+    """The newest ``batch_id`` partition of ``table`` older than ``batch_id`` (a folder listing, no data read)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            value = int(name.split("=", 1)[1])
+            if value < batch_id:
+                ids.append(value)
+    return max(ids) if ids else None
+
+
+def _merged_version(spark: SparkSession, state: str, name: str, partial: DataFrame, batch_id: int) -> DataFrame:
+    """The previous merged version of a state table plus this micro-batch's partials, merged and stored as version
+    ``batch_id``. A replayed micro-batch reads the same previous version and rewrites the same new one."""
+    table = f"{state}/{name}"
+    previous = _previous_version(spark, table, batch_id)
+    rows = partial
+    if previous is not None:
+        rows = spark.read.parquet(f"{table}/batch_id={previous}").unionByName(partial)
+    return rows
 
 
 def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
@@ -255,13 +277,18 @@ def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
             marks = curate_marks_and_spend(batch.where(F.col("source") == "marks_and_spend"))
             events = curate_revenue_events(batch.where(F.col("source") == "attributions"), revenue_event)
             mark_days, purchase_days = daily_partials(marks, events)
-            _versioned_writer(f"{state}/mark_days")(mark_days, batch_id)
-            _versioned_writer(f"{state}/purchase_days")(purchase_days, batch_id)
+            merged = merge_partials(
+                _merged_version(spark, state, "mark_days", mark_days, batch_id),
+                _merged_version(spark, state, "purchase_days", purchase_days, batch_id),
+            )
+            _versioned_writer(f"{state}/mark_days")(merged[0], batch_id)
+            _versioned_writer(f"{state}/purchase_days")(merged[1], batch_id)
+            current_marks = spark.read.parquet(f"{state}/mark_days/batch_id={batch_id}")
+            current_purchases = spark.read.parquet(f"{state}/purchase_days/batch_id={batch_id}")
             first_day = batch.agg(F.min("export_date")).scalar()
             last_day = batch.agg(F.max("export_date")).scalar()
-            merged_marks, merged_purchases = _merged_state(spark, state)
             reports = cumulative_from_partials(
-                merged_marks, merged_purchases, first_day, last_day, settings.alpha, settings.skew
+                current_marks, current_purchases, first_day, last_day, settings.alpha, settings.skew
             )
             _versioned_writer(f"{state}/reports")(reports, batch_id)
         finally:
@@ -282,9 +309,10 @@ def report_stream(
 ) -> StreamingQuery:
     """Keep the total report current.
 
-    Each micro-batch stores per-export-day partial summaries of its rows, merges them with those stored so far, and
-    emits the total report as of each export day it delivered: a micro-batch of several days emits several reports
-    from one computation.
+    Each micro-batch merges per-export-day summaries of its rows into the previous version of the state and stores the
+    result as a new version, so the state read per micro-batch does not grow with the number of micro-batches. It
+    then emits the total report as of each export day it delivered: a micro-batch of several days emits several
+    reports from one computation.
     """
     marks = _envelope(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger), "marks_and_spend")
     events = _envelope(export_stream(spark, events_landing, ATTRIBUTIONS, files_per_trigger), "attributions")
