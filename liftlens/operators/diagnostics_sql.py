@@ -234,3 +234,22 @@ firsts AS (SELECT user_id, min(ts * 2 + CASE WHEN is_test THEN 0 ELSE 1 END) AS
 SELECT DATE '1970-01-01' + CAST(floor((code // 2) / 86400) AS INTEGER) AS mark_date, code % 2 = 0 AS is_test,
        count(*) AS new_users
 FROM firsts GROUP BY ALL"""
+
+_SPARK_TYPE = (
+    "CASE {t} WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'BOOLEAN' THEN 'boolean' "
+    "WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double' ELSE lower({t}) END"
+)
+_PROFILED = {
+    "marks_and_spend": ["ts", "user_id", "ab_test_group", "campaign_id", "cost_eur", "event_type", "audience", "export_date"],
+    "attributions": [
+        "ts", "user_id", "partner_event", "revenue_eur", "appsflyer_deduplicated", "event_value", "audience", "export_date",
+    ],
+}
+
+PROFILE_INPUTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, "
+    f"{_SPARK_TYPE.format(t=f'any_value(typeof({col}))')} AS column_type, count(*) AS row_count, count({col}) AS non_null "
+    f"FROM {table}"
+    for table, cols in _PROFILED.items()
+    for col in cols
+)

@@ -75,6 +75,7 @@ CASES = {
     "filter_campaigns": (steps.filter_campaigns, isql.FILTER_CAMPAIGNS_SQL),
     "scaled_control": (steps.scaled_control, report_sql.SCALED_CONTROL_SQL),
     "bonferroni": (steps.bonferroni, report_sql.BONFERRONI_SQL),
+    "profile_inputs": (jobs.profile_inputs, dsql.PROFILE_INPUTS_SQL),
 }
 
 
