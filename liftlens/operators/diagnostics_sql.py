@@ -253,3 +253,21 @@ PROFILE_INPUTS_SQL = "\nUNION ALL\n".join(
     for table, cols in _PROFILED.items()
     for col in cols
 )
+
+EXPAND_SEGMENTS_SQL = f"""
+WITH {_CLEAN},
+uc AS (
+  SELECT user_id, campaign_id,
+         min(CASE WHEN event_type = 'mark' THEN ts * 2 + CASE WHEN is_test THEN 0 ELSE 1 END END) AS code,
+         sum(CASE WHEN event_type = 'buying_conversion' AND is_test THEN coalesce(cost_eur, 0) END) AS spend
+  FROM clean GROUP BY user_id, campaign_id),
+rows AS (
+  SELECT 'total' AS segment_kind, 'total' AS segment, * FROM uc
+  UNION ALL
+  SELECT 'campaign', 'c_' || CAST(campaign_id AS VARCHAR), * FROM uc WHERE campaign_id IS NOT NULL
+  UNION ALL
+  SELECT 'group', g.segment, uc.* FROM uc JOIN (SELECT DISTINCT segment, campaign_id FROM campaign_groups) g
+    ON uc.campaign_id = g.campaign_id)
+SELECT segment_kind, segment, user_id, campaign_id, code // 2 AS first_mark_ts, code % 2 = 0 AS first_mark_is_test,
+       spend
+FROM rows"""

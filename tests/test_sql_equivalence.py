@@ -76,6 +76,7 @@ CASES = {
     "scaled_control": (steps.scaled_control, report_sql.SCALED_CONTROL_SQL),
     "bonferroni": (steps.bonferroni, report_sql.BONFERRONI_SQL),
     "profile_inputs": (jobs.profile_inputs, dsql.PROFILE_INPUTS_SQL),
+    "expand_segments": (steps.expand_segments, dsql.EXPAND_SEGMENTS_SQL),
 }
 
 
