@@ -280,3 +280,20 @@ STREAM_REPORT_TOTAL_SQL = f"""
 SELECT segment_kind, segment, hypotheses, test_size, control_size, test_conversions, control_conversions, test_revenue,
        control_revenue, ad_spend, incremental_revenue, iroas, chi2, p_value, significant
 FROM ({REPORT_TOTAL_SQL})"""
+
+
+def _cumulative_sql() -> str:
+    import datetime as dt
+
+    parts = []
+    for i in range(28):
+        day = dt.date(2024, 3, 1) + dt.timedelta(days=i)
+        total = report_sql(
+            ("total",), marks_where=f"export_date <= DATE '{day}'", events_where=f"export_date <= DATE '{day}'"
+        )
+        parts.append(f"SELECT DATE '{day}' AS as_of, * EXCLUDE (segment_kind, segment) FROM ({total})")
+    return "\nUNION ALL\n".join(parts)
+
+
+#: The total report over rows exported on or before each day of March 2024, one recomputation per day.
+CUMULATIVE_DAILY_REPORT_SQL = _cumulative_sql()

@@ -77,6 +77,7 @@ CASES = {
     "bonferroni": (steps.bonferroni, report_sql.BONFERRONI_SQL),
     "profile_inputs": (jobs.profile_inputs, dsql.PROFILE_INPUTS_SQL),
     "expand_segments": (steps.expand_segments, dsql.EXPAND_SEGMENTS_SQL),
+    "cumulative_daily_report": (jobs.cumulative_daily_report, report_sql.CUMULATIVE_DAILY_REPORT_SQL),
 }
 
 
