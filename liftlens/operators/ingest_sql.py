@@ -143,3 +143,14 @@ REVENUE_EVENTS_SQL = f"""
 SELECT {_EVENT_COLUMNS} FROM ({with_user_key(f'''
   SELECT {_ts('ts')} AS ts, user_id, revenue_eur, appsflyer_deduplicated, audience, export_date
   FROM attributions WHERE partner_event = 'purchase' AND length(user_id) = 36''')})"""
+
+#: The rows a scan of the daily CSV exports of both tables returns: every row, typed, with its source.
+SCANNED_EXPORTS_SQL = """
+SELECT ts, user_id, ab_test_group, campaign_id, cost_eur, event_type, audience, export_date, 'marks_and_spend' AS source,
+       NULL::VARCHAR AS partner_event, NULL::BIGINT AS revenue_eur, NULL::BOOLEAN AS appsflyer_deduplicated,
+       NULL::VARCHAR AS event_value
+FROM marks_and_spend
+UNION ALL
+SELECT ts, user_id, NULL, NULL, NULL, NULL, audience, export_date, 'attributions', partner_event, revenue_eur,
+       appsflyer_deduplicated, event_value
+FROM attributions"""
