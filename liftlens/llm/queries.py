@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import chat, curriculum, exact_search, language, near_search, packing, sharding
+from liftlens.llm import chat, curriculum, exact_search, language, near_search, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,9 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
 def highest_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest integer inner products of every hundredth vector."""
     return exact_search.highest_products(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document repeat a passage of an earlier one, and a digest of the rest."""
+    kept = repeats.remove_repeats(_table(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
