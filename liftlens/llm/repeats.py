@@ -10,12 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.llm.words import WordHashes, runs, slices, split
+from liftlens.llm.words import distinct, runs, slices, split, word_hashes
 
 #: A passage counts as repeated from this many words on.
 WINDOW = 50
 #: Hashes are dealt to buckets by value, one for about this many bytes of text; a task holds one bucket at a time.
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 48_000_000
 
 _LOW = np.uint64(32)
 
@@ -77,7 +77,7 @@ def _repeated_blocks(documents: DataFrame, block: int, buckets: int) -> DataFram
             settled = np.repeat(counts, counts) > 1
             here = (hashes[settled], owners[settled])
             hashes, owners = hashes[starts], owners[starts]
-            probes = np.unique(every[inside & ~fixed])
+            probes = distinct(every[inside & ~fixed])
             cuts = np.arange(buckets + 1)
             block_cuts = np.searchsorted(_bucket(hashes, buckets), cuts)
             probe_cuts = np.searchsorted(_bucket(probes, buckets), cuts)
@@ -185,14 +185,13 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     repeated = by_document(_repeated_windows(candidates, window, block, buckets))
 
     def keep(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = WordHashes()
         for texts, found in batches:
             total, removed, kept = [], [], []
             for text, hits in zip(texts, found, strict=True):
                 words = split(text.as_py())
                 total.append(len(words))
                 if hits.as_py() and len(words) >= window:
-                    again = np.isin(runs(known.of(words), window), np.frombuffer(b"".join(hits.as_py()), np.uint64))
+                    again = np.isin(runs(word_hashes(words), window), np.frombuffer(b"".join(hits.as_py()), np.uint64))
                     change = np.zeros(len(words) + 1, dtype=np.int64)
                     change[: len(again)] += again
                     change[window:] -= again[: len(change) - window]

@@ -3,27 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered for a bounded number of them."""
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
-    most = 200_000
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        value = self[word] = int.from_bytes(blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def distinct(hashes: np.ndarray) -> np.ndarray:
+    """The different values, sorted."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
 
 
 def split(text: str | None) -> list[bytes]:
@@ -62,12 +58,12 @@ def slices(batches: Iterable[pa.RecordBatch], most_words: int = 1 << 20) -> Iter
     Each batch holds a text in its last column. Yields the other columns' values per row, all hashes, and the bounds of
     each row's hashes.
     """
-    known, rows, parts, words = WordHashes(), [], [], 0
+    rows, parts, words = [], [], 0
     for batch in batches:
         columns = [c.to_pylist() for c in batch.columns[:-1]]
         for i, text in enumerate(batch.columns[-1]):
             rows.append(tuple(c[i] for c in columns))
-            parts.append(known.of(split(text.as_py())))
+            parts.append(word_hashes(split(text.as_py())))
             words += len(parts[-1])
             if words >= most_words:
                 yield rows, np.concatenate(parts), np.cumsum([0, *map(len, parts)])
