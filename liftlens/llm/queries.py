@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import chat, curriculum, exact_search, language, near_search, packing, repeats, sharding
+from liftlens.llm import chat, curriculum, exact_search, language, near_dedup, near_search, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document repeat a passage of an earlier one, and a digest of the rest."""
     kept = repeats.remove_repeats(_table(spark, root, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies of every document, and whether it is the one to keep."""
+    return near_dedup.near_duplicates(_table(spark, root, "documents"))
