@@ -138,8 +138,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are ignored. ASCII letters are compared in lower case. A text of fewer
     words is one shingle; texts without words are linked with nothing. Returns one row per input row: ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group), ``kept`` (it is that document) and
-    ``group`` (a number of the group, null without words).
+    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` of the group), ``kept`` (it is that document), ``group`` (a
+    number of the group, null without words) and ``text_key`` (``xxhash64`` of the text).
 
     Documents with equal sets are one node from the start. Nodes that share a band with the node most copied there
     form a neighbourhood, which holds every pair of similar nodes. Each neighbourhood is first compared with its own
@@ -160,7 +160,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                    .select(copies["node"], "copies", "sample", "packed", "bands").dropDuplicates(["node"]), "nodes")
     banded = nodes.select("node", "copies", F.explode("bands").alias("band"))
     heads = banded.groupBy("band").agg(F.min(F.struct(-F.col("copies"), "node")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = banded.join(heads, "band").select(F.col("node").alias("a"), F.col("head.node").alias("b")).where("a != b").distinct()
+    under = banded.join(heads, "band").groupBy("node").agg(F.collect_set("head.node").alias("heads"))
+    # One star per node: its heads (one a band at most) all hang on the smallest of them.
+    stars = under.select(F.array_min("heads").alias("a"), F.explode(F.array_union("heads", F.array("node"))).alias("b")).where("a != b").distinct()
     around = connected(stars).withColumnRenamed("component", "around")
 
     placed = nodes.join(around, "node").select("node", "copies", "sample", "packed", "around")
@@ -179,14 +181,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     loose = after.where(F.col("centre").isNull()).join(centres, "node", "left_anti")
     groups = connected(first.unionAll(_links(after, loose))).withColumnRenamed("component", "group")
 
-    labelled = sketched.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    labelled = labelled.select("doc_id", "n_shingles", "group")
+    labelled = sketched.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labelled = labelled.select("doc_id", "text_key", "n_shingles", "group")
     smallest = labelled.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest"))
     named = labelled.join(smallest, "group", "left")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     named = named.withColumn("component_id", component)
     kept = F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())
-    return named.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "group")
+    return named.select("doc_id", "n_shingles", "component_id", kept.alias("kept"), "group", "text_key")
+
+
+def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
+    """Only the document with the smallest ``doc_id`` of each group of near duplicates, with all its columns.
+
+    If that id names several texts of the group, one of them stays; repeated rows count once. Texts without words stay.
+    """
+    found = near_duplicates(documents).where("kept")
+    grouped = found.where(F.col("group").isNotNull()).groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("one")).select("one.*")
+    chosen = grouped.unionAll(found.where(F.col("group").isNull()).select("doc_id", "text_key")).distinct()
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
+    return documents.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def _shingle_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import chat, curriculum, exact_search, language, near_dedup, near_search, packing, repeats, sharding
+from liftlens.llm import chat, curriculum, exact_search, language, line_dedup, near_dedup, near_search, packing, repeats, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies of every document, and whether it is the one to keep."""
     return near_dedup.near_duplicates(_table(spark, root, "documents"))
+
+
+def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that nearly repeat an earlier one."""
+    return line_dedup.remove_repeated_lines(_table(spark, root, "documents")).select("doc_id", "n_lines", "n_removed", "text")
