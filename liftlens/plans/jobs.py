@@ -289,10 +289,15 @@ def report_converter_significance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_by_audience(spark: SparkSession, root: str) -> DataFrame:
-    """Each audience as a separate experiment: the marks, doubles and purchases of that audience only."""
-    out = incrementality_report(
+    """Each audience as a separate experiment: the marks, doubles and purchases of that audience only.
+
+    An audience without a valid user has a row of null metrics.
+    """
+    found = incrementality_report(
         marks(spark, root), revenue_events(spark, root), None, SETTINGS, ("total",), scope=["audience"]
     )
+    exported = read_table(spark, root, "marks_and_spend").select("audience").where("audience is not null").distinct()
+    out = exported.join(found, "audience", "left").withColumn("hypotheses", F.coalesce("hypotheses", F.lit(1)))
     return out.withColumn("segment_kind", F.lit("audience")).withColumn("segment", F.col("audience")).select(
         *REPORT_COLUMNS
     )

@@ -286,7 +286,9 @@ def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
             current_marks = spark.read.parquet(f"{state}/mark_days/batch_id={batch_id}")
             current_purchases = spark.read.parquet(f"{state}/purchase_days/batch_id={batch_id}")
             first_day = batch.agg(F.min("export_date")).scalar()
-            last_day = batch.agg(F.max("export_date")).scalar()
+            # Exports may arrive in any order: the newest report covers every day received so far.
+            days = batch.select("export_date").unionAll(current_marks.select("export_date"))
+            last_day = days.unionAll(current_purchases.select("export_date")).agg(F.max("export_date")).scalar()
             reports = cumulative_from_partials(
                 current_marks, current_purchases, first_day, last_day, settings.alpha, settings.skew
             )
@@ -311,8 +313,8 @@ def report_stream(
 
     Each micro-batch merges per-export-day summaries of its rows into the previous version of the state and stores the
     result as a new version, so the state read per micro-batch does not grow with the number of micro-batches. It
-    then emits the total report as of each export day it delivered: a micro-batch of several days emits several
-    reports from one computation.
+    then emits the total report as of each export day from the first one it delivered to the last one received so far:
+    a late export renews the reports of all days after it, in one computation.
     """
     marks = _envelope(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger), "marks_and_spend")
     events = _envelope(export_stream(spark, events_landing, ATTRIBUTIONS, files_per_trigger), "attributions")
