@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.llm.frames import stored
-from liftlens.llm.words import word_hashes
+from liftlens.llm.frames import WORD, stored
+from liftlens.llm.words import distinct, split, word_hashes
 
 #: Two lines match if they share this percentage of their distinct words.
 PERCENT = 90
@@ -19,25 +19,31 @@ LEAST_WORDS = 5
 #: Words are counted in 2 ** this many hashed counters: a table of fixed size, whatever the vocabulary. Any order of the
 #: words gives a right join, so words that share a counter do no harm.
 COUNTER_BITS = 21
-#: Up to this many keys (16 MB) are sent to all executors to fetch their lines; beyond it, both sides are shuffled.
-BROADCAST_KEYS = 2_000_000
+#: Only words that occur this often can be shared by a large group of near copies.
+OFTEN = 64
+#: Up to this many lines (about 100 MB) are sent to all executors to meet their texts; beyond it, both sides are shuffled.
+BROADCAST_LINES = 1_000_000
 
+#: Lines and words described at a time; the number of a line must fit in 16 bits.
+_CHUNK_LINES, _CHUNK_WORDS = 1 << 16, 1 << 19
 _COUNTERS = np.uint64(64 - COUNTER_BITS)
+_HASH = np.uint64((1 << 40) - 1)
+_PLACE = ["doc_id", "text_key", "line"]
 
 
-def _lines(text: str | None) -> list[list[bytes]]:
-    return [line.split() for line in text.encode("utf-8", "surrogatepass").split(b"\n")] if text else []
+def _levels(counts: np.ndarray) -> np.ndarray:
+    """Frequencies in steps of an eighth of a power of two, from 0 for words that occur once."""
+    return np.minimum(8 * np.log2(np.maximum(counts, 1)), 255).astype(np.uint8)
 
 
 def rarity(documents: DataFrame) -> np.ndarray:
-    """How often the words of each counter occur in all documents."""
+    """The frequency level of the words of each counter over all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0):
-                words = (text.as_py() or "").encode("utf-8", "surrogatepass").split()
-                np.add.at(seen, (word_hashes(words) >> _COUNTERS).astype(np.int64), 1)
+                np.add.at(seen, (word_hashes(split(text.as_py())) >> _COUNTERS).astype(np.int64), 1)
         used = np.flatnonzero(seen)
         for start in range(0, len(used), 100_000):
             part = used[start : start + 100_000]
@@ -46,7 +52,7 @@ def rarity(documents: DataFrame) -> np.ndarray:
     found = documents.select("text").mapInArrow(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << COUNTER_BITS, dtype=np.int64)
     counts[found["counter"].to_numpy()] = found["n"].to_numpy()
-    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+    return _levels(counts)
 
 
 def _needed(left: Column, right: Column) -> Column:
@@ -57,7 +63,7 @@ def _needed(left: Column, right: Column) -> Column:
 def _may_match(a: str, b: str) -> Column:
     """Length, positional and parity filters: false only for pairs that cannot match."""
     na, nb, ia, ib = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.at"), F.col(f"{b}.at")
-    longest = F.least(ia, ib) + 1 + F.least(na - ia, nb - ib) - 1
+    longest = F.least(ia, ib) + F.least(na - ia, nb - ib)
     unlike = F.bit_count(F.col(f"{a}.parity").bitwiseXOR(F.col(f"{b}.parity")))
     return (F.least(na, nb) * 100 >= F.greatest(na, nb) * PERCENT) & (longest >= _needed(na, nb)) & (unlike <= na + nb - 2 * _needed(na, nb))
 
@@ -71,37 +77,37 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     rows all or none lose a line. Result columns replace columns of the same name.
 
     Words are sorted by rarity. Two lines that match share one of the rarest tenth of their words, so only those are
-    joined on, and lengths, positions and a parity sketch of the words rule out nearly all pairs that don't match. Equal
-    lines are settled first. Then each line is compared with the first one under each of its rare words, which settles
-    large groups of near copies with one pair a line, and only what is left is compared with all earlier lines.
+    joined on, and lengths, positions and a parity sketch of the words rule out nearly all pairs that don't match. A word
+    that occurs once joins nothing. Equal lines are settled first. Then lines are compared with the first one under each
+    of their rare words that occur often, which settles large groups of near copies with a few pairs a line. Last, all
+    lines are compared, but for pairs of which both are settled. Pairs are confirmed on the words themselves.
     """
-    spark = documents.sparkSession
     docs = documents.withColumn("_text", F.xxhash64("text"))
-    counts = spark.sparkContext.broadcast(rarity(documents))
-
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([_describe(_lines(t.as_py()), counts.value) for t in texts], _LINE_TYPE)
-
-    described = F.arrow_udf(read, "array<struct<line int, key long, n int, parity long, rare array<long>, words array<int>>>", F.ArrowUDFType.SCALAR_ITER)
-    lines = docs.select("doc_id", "_text", F.explode(described("text")).alias("l"))
-    lines = stored(lines.select(F.struct("doc_id", "_text", "l.line").alias("place"), "l.key", "l.n", "l.parity", "l.rare", "l.words"), "lines")
-    first = lines.groupBy("key").agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("copies"))
-    different = stored(lines.groupBy("key").agg(F.min(F.struct("place", "n", "parity", "rare")).alias("l")).select("key", "l.*"), "different-lines")
-    rare = different.select("key", "place", "n", "parity", F.posexplode("rare").alias("at", "word"))
-
-    heads = rare.groupBy("word").agg(F.min(F.struct("place", "key", "n", "at", "parity")).alias("a"), F.count(F.lit(1)).alias("lines")).where("lines > 1").select("word", "a.*")
-    again = _confirmed(rare.alias("b").join(heads.alias("a"), "word").where("a.key != b.key").where(_may_match("a", "b")), lines)
-    again = stored(again, "repeated-lines")
-    rest = rare.join(again, "key", "left_anti")
-    pairs = rest.alias("b").join(rare.alias("a"), (F.col("a.word") == F.col("b.word")) & (F.col("a.place") < F.col("b.place")) & _may_match("a", "b"))
-    again = again.unionAll(_confirmed(pairs, lines))
-
-    copied = lines.select("key", "place").join(first.where("copies > 1").select("key", F.col("place").alias("first")), "key").where("place > first").select("place")
-    near = lines.select("key", "place").join(again, "key", "left_semi").select("place")
-    gone = copied.unionAll(near).groupBy("place.doc_id", "place._text").agg(F.collect_set("place.line").alias("_gone"))
-    gone = gone.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_key"), "_gone")
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left")
+    texts = docs.select("doc_id", F.col("_text").alias("text_key"), "text")
+    lines = stored(_described(texts, rarity(documents)), "lines")
+    same = lines.groupBy("key").agg(F.min(F.struct(*_PLACE, "n", "parity", "single", "often", "rare")).alias("l"), F.count(F.lit(1)).alias("copies"))
+    different = stored(same.select("key", "copies", "l.*"), "different-lines")
+
+    def by_word(frame: DataFrame, *columns: str) -> DataFrame:
+        found = frame.select("key", "n", "parity", "single", *columns, F.posexplode("rare").alias("at", "word"))
+        return found.withColumn("at", F.col("at") + F.col("single")).drop("single")
+
+    frequent = by_word(different, "often", *_PLACE).where("at >= often")
+    heads = frequent.groupBy("word").agg(F.min(F.struct(*_PLACE, "key", "n", "at", "parity")).alias("a"), F.count(F.lit(1)).alias("lines")).where("lines > 1").select("word", "a.*")
+    under = frequent.alias("b").join(heads.alias("a"), (F.col("a.word") == F.col("b.word")) & (F.col("a.key") != F.col("b.key")) & _may_match("a", "b"))
+    settled = stored(_later(under, different, texts), "settled-lines")
+
+    flagged = different.join(settled.withColumn("settled", F.lit(True)), "key", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))
+    rare = by_word(flagged, "settled")
+    open_pair = (F.col("a.key") < F.col("b.key")) & ~(F.col("a.settled") & F.col("b.settled"))
+    pairs = rare.alias("a").join(rare.alias("b"), (F.col("a.word") == F.col("b.word")) & open_pair & _may_match("a", "b"))
+    near = settled.unionAll(_later(pairs, different, texts)).distinct().withColumn("near", F.lit(True))
+
+    first = different.join(near, "key", "left").where("near or copies > 1").select("key", "near", F.struct(*_PLACE).alias("first"))
+    again = lines.select("key", *_PLACE).join(first, "key").where(F.col("near") | (F.struct(*_PLACE) > F.col("first")))
+    gone = again.groupBy("doc_id", "text_key").agg(F.collect_set("line").alias("_gone"))
+    gone = stored(gone.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_gone"), "removed-lines")
+    joined = docs.join(_small(gone, F.size("_gone")), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key")), "left")
     every = F.split("text", "\n")
     kept = F.array_join(F.filter(every, lambda _, i: ~F.array_contains("_gone", i)), "\n")
     removed = F.coalesce(F.size("_gone"), F.lit(0))
@@ -109,40 +115,80 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     return result.drop("_text", "_id", "_key", "_gone")
 
 
-def _confirmed(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Keys of the later lines of those pairs whose words do match, counted on the whole sets."""
-    pairs = stored(pairs.select(F.col("a.key").alias("earlier"), F.col("b.key").alias("key")).distinct(), "line-pairs")
-    keys = stored(pairs.select("key").unionAll(pairs.select("earlier")).distinct(), "line-keys")
-    wanted = F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
-    sets = stored(lines.select("key", "words").join(wanted, "key").dropDuplicates(["key"]), "line-words")
-    both = pairs.join(sets, "key").join(sets.select(F.col("key").alias("earlier"), F.col("words").alias("others")), "earlier")
-    common = F.size(F.array_intersect("words", "others"))
-    return both.where(common * 100 >= PERCENT * (F.size("words") + F.size("others") - common)).select("key").distinct()
-
-
-_LINE_TYPE = pa.list_(pa.struct([("line", pa.int32()), ("key", pa.int64()), ("n", pa.int32()), ("parity", pa.int64()), ("rare", pa.list_(pa.int64())), ("words", pa.list_(pa.int32()))]))
-
-
-def _describe(lines: list[list[bytes]], counts: np.ndarray) -> list[dict]:
-    """What the join needs of each line: its words by rarity, the rarest of them, and sketches of the whole set."""
-    found = []
-    for place, words in enumerate(lines):
-        if len(words) < LEAST_WORDS:
-            continue
-        hashes = word_hashes(words)
-        often = counts[(hashes >> _COUNTERS).astype(np.int64)].astype(np.uint64)
-        codes = np.sort((np.minimum(often, np.uint64(0xFFFFFF)) << np.uint64(40)) | (hashes & np.uint64(0xFFFFFFFFFF)))
-        codes = codes[np.append(True, codes[1:] != codes[:-1])]
-        size = len(codes)
-        if size < LEAST_WORDS:
-            continue
-        low = codes & np.uint64(0xFFFFFFFFFF)
-        mixed = low * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(31)
-        rare = codes[: size - -(-size * PERCENT // 100) + 1]
-        found.append({
-            "line": place, "n": size, "key": int((mixed * np.uint64(0xBF58476D1CE4E5B9)).sum().view(np.int64)),
-            "parity": int(np.bitwise_xor.reduce(np.uint64(1) << (mixed >> np.uint64(58))).view(np.int64)),
-            "rare": (rare & np.uint64(0x7FFFFFFFFFFFFFFF)).astype(np.int64), "words": low.astype(np.uint32).view(np.int32),
-        })
-    return found
+def _small(frame: DataFrame, lines: Column) -> DataFrame:
+    """The frame, marked to be sent to all executors if it holds few enough lines."""
+    return F.broadcast(frame) if (frame.agg(F.sum(lines)).first()[0] or 0) <= BROADCAST_LINES else frame
+
+
+def _later(pairs: DataFrame, different: DataFrame, texts: DataFrame) -> DataFrame:
+    """Keys of the later lines of those pairs (``a`` and ``b``) whose words do match."""
+    pairs = stored(pairs.select(F.col("a.key").alias("one"), F.col("b.key").alias("other")).distinct(), "line-pairs")
+    keys = pairs.select(F.col("one").alias("key")).unionAll(pairs.select("other")).distinct()
+    names = [F.col(c).alias(f"_{c}") for c in _PLACE]
+    wanted = stored(different.join(keys, "key", "left_semi").select("key", *names), "compared-lines")
+    every = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    found = every.join(_small(wanted, F.lit(1)), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_key") == F.col("_text_key")) & (F.col("line") == F.col("_line")))
+    words = F.array_distinct(F.regexp_extract_all("content", F.lit(WORD), F.lit(0)))
+    sets = stored(found.dropDuplicates(["key"]).select("key", F.struct(*_PLACE).alias("place"), words.alias("words")), "line-words")
+    both = pairs.join(sets.toDF("one", "place", "words"), "one").join(sets.toDF("other", "other_place", "other_words"), "other")
+    common = F.size(F.array_intersect("words", "other_words"))
+    same = both.where(common * 100 >= PERCENT * (F.size("words") + F.size("other_words") - common))
+    return same.select(F.when(F.col("place") > F.col("other_place"), F.col("one")).otherwise(F.col("other")).alias("key")).distinct()
+
+
+def _described(texts: DataFrame, levels: np.ndarray) -> DataFrame:
+    """What the join needs of each line that may match another.
+
+    ``key`` stands for the set of words, ``n`` is its size and ``parity`` a sketch of it. ``rare`` has the rarest words but
+    for the ``single`` ones that occur nowhere else, and the words from place ``often`` on occur often.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(levels)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, numbers, sizes, words = [], [], [], []
+            for row, text in enumerate(batch.column(2)):
+                for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")):
+                    found = line.split()
+                    if len(found) < LEAST_WORDS:
+                        continue
+                    rows.append(row)
+                    numbers.append(number)
+                    sizes.append(len(found))
+                    words += found
+                    if len(rows) == _CHUNK_LINES or len(words) >= _CHUNK_WORDS:
+                        yield _described_lines(batch, rows, numbers, sizes, words, shared.value)
+                        rows, numbers, sizes, words = [], [], [], []
+            if rows:
+                yield _described_lines(batch, rows, numbers, sizes, words, shared.value)
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(describe, f"doc_id {id_type}, text_key long, line int, key long, n int, parity long, single int, often int, rare array<int>")
+
+
+def _described_lines(batch: pa.RecordBatch, rows: list[int], numbers: list[int], sizes: list[int], words: list[bytes], levels: np.ndarray) -> pa.RecordBatch:
+    """Describe lines laid end to end: one sort puts the words of each in order of rarity."""
+    hashes = word_hashes(words)
+    line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    level = levels[(hashes >> _COUNTERS).astype(np.int64)].astype(np.uint64)
+    codes = distinct((line << np.uint64(48)) | (level << np.uint64(40)) | (hashes & _HASH))
+    line, level, low = codes >> np.uint64(48), (codes >> np.uint64(40)) & np.uint64(0xFF), codes & _HASH
+    starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+    n = np.diff(np.append(starts, len(codes)))
+    mixed = low * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(31)
+    keys = np.add.reduceat(mixed * np.uint64(0xBF58476D1CE4E5B9), starts).view(np.int64)
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), starts).view(np.int64)
+
+    prefix = np.where(n >= LEAST_WORDS, n + (-n * PERCENT // 100) + 1, 0)
+    rare = (np.arange(len(codes)) - np.repeat(starts, n) < np.repeat(prefix, n)) & (level > 0)
+    single, often, held = (np.add.reduceat(x, starts, dtype=np.int32) for x in (level == 0, level < _levels(np.array(OFTEN)), rare))
+    kept = held > 0
+    ends = np.append(0, np.cumsum(held[kept])).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(low[rare].astype(np.uint32).view(np.int32)))
+    place = pa.array(np.array(rows)[kept])
+    columns = [np.array(numbers, np.int32), keys, n.astype(np.int32), parity, single, often]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(place), batch.column(1).take(place), *(pa.array(c[kept]) for c in columns), lists],
+        ["doc_id", "text_key", "line", "key", "n", "parity", "single", "often", "rare"],
+    )
