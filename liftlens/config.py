@@ -26,13 +26,14 @@ DEDUP_CUTOFF = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc)
 class SkewSettings:
     """How joins on device ids protect themselves against hot keys such as the all-zero id.
 
-    A key with at least ``hot_key_rows`` rows on the large side counts as hot (at most ``max_hot_keys`` of them, the
-    largest first). Rows of a hot key are spread over ``salt_buckets`` tasks and the other side is copied to each.
+    A key is hot if it holds more than ``bucket_rows`` rows of the large side and more than ``hot_share`` of all its rows,
+    so there are fewer than ``1 / hot_share`` hot keys. By default the share is a quarter of an even shuffle partition.
+    The rows of a hot key are spread over buckets of about ``bucket_rows`` rows, and the other side is copied to each.
     """
 
-    hot_key_rows: int = 2_000_000
-    max_hot_keys: int = 1000
-    salt_buckets: int = 64
+    bucket_rows: int = 2_000_000
+    hot_share: float | None = None
+    split_hot_keys: bool = True
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,9 @@
 
 Placeholder ids (the all-zero id of users with limited ad tracking) can hold a tenth or more of all rows. A plain
 shuffle join sends every row of such an id to one task. Here the hot ids are found first with a partially
-aggregated count; the number of hot ids is capped, so the list is small by construction and is broadcast. Rows of a
-hot id on the large side are spread over ``salt_buckets`` buckets, and the matching rows of the other side are copied
-into every bucket. Other ids keep bucket 0, so they shuffle exactly as in a plain join.
+aggregated count. A hot id holds at least a fixed share of all rows, so there can only be few, and the list is
+broadcast. Rows of a hot id on the large side are spread over as many buckets as their number asks for, and the matching
+rows of the other side are copied into every bucket. Other ids keep bucket 0, so they shuffle exactly as in a plain join.
 
 A row's bucket is a hash of its content and of the input task it is read by. A retried task reads the same rows and
 so puts them in the same buckets, and identical copies of a row read by different tasks still spread out.
@@ -20,24 +20,25 @@ from pyspark.sql import functions as F
 from liftlens.config import SkewSettings
 
 _SALT = "__salt"
-_HOT = "__hot"
+_BUCKETS = "__buckets"
 
 
 def hot_keys(df: DataFrame, keys: list[str], settings: SkewSettings) -> DataFrame:
-    """Up to ``max_hot_keys`` key values with at least ``hot_key_rows`` rows, largest first.
+    """The hot key values of ``df`` and the number of buckets for each.
 
     The count is partially aggregated on each task before the shuffle, so a hot key costs one row per task here.
-    The result has at most ``max_hot_keys`` rows, which bounds the broadcast below.
+    The result has fewer than ``1 / hot_share`` rows, which bounds the broadcast below.
     """
     # Referencing every column keeps the input plan identical to the join's own input, so when that input ends in
     # a shuffle the shuffle is reused instead of being recomputed from the scan.
     counts = (
         df.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("count"), F.max(F.hash(*df.columns)).alias("__all"))
+        .where(F.col("__all").isNotNull())
     )
-    hot = (F.col("count") >= settings.hot_key_rows) & F.col("__all").isNotNull()
-    top = counts.where(hot).orderBy(F.desc("count")).limit(settings.max_hot_keys)
-    return top.select(*keys, F.lit(True).alias(_HOT))
+    share = settings.hot_share or 1 / (4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    least = counts.agg(F.greatest(F.sum("count") * share, F.lit(float(settings.bucket_rows)))).scalar()
+    return counts.where(F.col("count") > least).select(*keys, F.ceil(F.col("count") / settings.bucket_rows).alias(_BUCKETS))
 
 
 def skew_safe_join(
@@ -56,21 +57,13 @@ def skew_safe_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
     settings = settings or SkewSettings()
-    if settings.salt_buckets <= 1:
+    if not settings.split_hot_keys:
         return left.join(right, on, how)
-    hot = hot if hot is not None else hot_keys(left, on, settings)
-    hot_b = F.broadcast(hot)
-    buckets = settings.salt_buckets
-    left_salted = left.join(hot_b, on, "left").withColumn(
-        _SALT,
-        F.when(F.col(_HOT), F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns]), F.lit(buckets)))
-        .otherwise(F.lit(0))
-        .cast("int"),
-    ).drop(_HOT)
-    right_salted = right.join(hot_b, on, "left").withColumn(
-        _SALT,
-        F.explode(
-            F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    ).drop(_HOT)
+    hot = F.broadcast(hot if hot is not None else hot_keys(left, on, settings))
+    buckets = F.coalesce(F.col(_BUCKETS), F.lit(1))
+    content = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in left.columns])
+    bucket = F.when(F.col(_BUCKETS).isNotNull(), F.pmod(content, buckets)).otherwise(F.lit(0))
+    left_salted = left.join(hot, on, "left").withColumn(_SALT, bucket.cast("long")).drop(_BUCKETS)
+    every = F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))
+    right_salted = right.join(hot, on, "left").withColumn(_SALT, every).drop(_BUCKETS)
     return left_salted.join(right_salted, [*on, _SALT], how).drop(_SALT)

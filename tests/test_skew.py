@@ -9,7 +9,7 @@ from liftlens.operators.skew import hot_keys, skew_safe_join
 from liftlens.plans import jobs
 from liftlens.plans.report import incrementality_report
 
-FORCED = SkewSettings(hot_key_rows=3, max_hot_keys=5, salt_buckets=7)
+FORCED = SkewSettings(bucket_rows=6, hot_share=0.05)
 
 
 def _rows(df):
@@ -29,17 +29,17 @@ def test_salted_join_equals_plain_join(spark, how):
     assert _rows(salted) == _rows(plain)
 
 
-def test_hot_keys_are_capped(spark):
-    df = spark.createDataFrame([(k,) for k in range(10) for _ in range(k + 1)], "k long")
-    got = [r.k for r in hot_keys(df, ["k"], SkewSettings(hot_key_rows=4, max_hot_keys=3)).collect()]
-    assert sorted(got) == [7, 8, 9]
+def test_buckets_grow_with_the_rows_of_a_key(spark):
+    df = spark.createDataFrame([(k,) for k in range(10) for _ in range(k * k)], "k long")
+    got = {r.k: r["__buckets"] for r in hot_keys(df, ["k"], SkewSettings(bucket_rows=10, hot_share=0.1)).collect()}
+    assert got == {6: 4, 7: 5, 8: 7, 9: 9}  # A tenth of all 285 rows is 28.5.
 
 
 def test_report_is_the_same_with_every_join_salted(spark, data_dir):
     root = f"{data_dir}/odd"
     m, e, g = jobs.marks(spark, root), jobs.revenue_events(spark, root), jobs.groups(spark, root)
-    plain = incrementality_report(m, e, g, ReportSettings(skew=SkewSettings(salt_buckets=1)))
-    salted = incrementality_report(m, e, g, ReportSettings(skew=SkewSettings(hot_key_rows=2, max_hot_keys=50, salt_buckets=5)))
+    plain = incrementality_report(m, e, g, ReportSettings(skew=SkewSettings(split_hot_keys=False)))
+    salted = incrementality_report(m, e, g, ReportSettings(skew=SkewSettings(bucket_rows=2, hot_share=1e-9)))
     a, b = _rows(plain), _rows(salted)
     assert len(a) == len(b)
     for ra, rb in zip(a, b):
