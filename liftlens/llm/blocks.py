@@ -38,7 +38,8 @@ def nearest_in_blocks(rows: DataFrame, visits: DataFrame, queries: int, k: int,
     """The ``k`` best rows for each query over all blocks it visits.
 
     ``rows`` has ``block``, ``vec_id`` and ``vector``; ``visits`` has ``block``, ``query_id``, ``query`` and ``limit``,
-    a badness that results must not exceed. Lower badness is better, ties go to the smaller ``vec_id``; a query never
+    a badness that results must not exceed. Rows that share a ``vec_id`` count once, with the best of them. Lower badness is
+    better, ties go to the smaller ``vec_id``; a query never
     finds its own id. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``badness``.
     """
     parts = max(1, math.ceil(queries / BLOCK_QUERIES))
@@ -48,8 +49,10 @@ def nearest_in_blocks(rows: DataFrame, visits: DataFrame, queries: int, k: int,
         if block.num_rows and asked.num_rows:
             block = block.sort_by("vec_id")
             ids, vectors = block["vec_id"].to_numpy(), matrix(block["vector"])
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            ids = ids[starts]
             for query_id, query, limit in zip(asked["query_id"].to_pylist(), matrix(asked["query"]), asked["limit"].to_pylist(), strict=True):
-                bad = badness(vectors, query)
+                bad = np.minimum.reduceat(badness(vectors, query), starts)
                 bad[(ids == query_id) | (bad > limit)] = np.inf
                 last = np.partition(bad, k - 1)[k - 1] if len(bad) > k else np.inf
                 best = np.flatnonzero(bad < last)

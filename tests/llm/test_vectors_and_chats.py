@@ -17,7 +17,9 @@ def _vectors(spark):
     random = np.random.default_rng(3)
     points = random.normal(size=(400, 8)).astype(np.float32)
     points[50:90] = points[50]  # A large group of equal vectors.
-    frame = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)] + ODD, "vec_id long, embedding array<float>")
+    rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
+    repeated = [r for r in rows if r[0] % 7 == 1 for _ in range(12)]  # More rows of one id than a query has results.
+    frame = spark.createDataFrame(rows + repeated + ODD, "vec_id long, embedding array<float>")
     return points.astype(float), frame
 
 
