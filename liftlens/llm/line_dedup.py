@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from liftlens.llm.frames import WORD, stored
-from liftlens.llm.words import distinct, split, word_hashes
+from liftlens.llm.words import split, word_hashes
 
 #: Two lines match if they share this percentage of their distinct words.
 PERCENT = 90
-#: Lines of fewer distinct words, such as headings, are never removed.
-LEAST_WORDS = 5
+#: Smaller sets match only equal ones, which need no join by word: one more word already costs them more than PERCENT allows.
+LEAST_UNEQUAL = -(-PERCENT // (100 - PERCENT))
 #: Words are counted in 2 ** this many hashed counters: a table of fixed size, whatever the vocabulary. Any order of the
 #: words gives a right join, so words that share a counter do no harm.
 COUNTER_BITS = 21
@@ -73,12 +73,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are carried along. Lines are ordered by ``doc_id`` (null first), a hash
     of the text and their place in it; all are judged on the input. Adds ``n_lines`` and ``n_removed``, and the other
-    lines stay in ``text`` as they were. Lines of fewer than 5 distinct words stay, null texts stay null, and of repeated
-    rows all or none lose a line. Result columns replace columns of the same name.
+    lines stay in ``text`` as they were. Lines without words stay, null texts stay null, and of repeated rows all or none
+    lose a line. Result columns replace columns of the same name.
 
     Words are sorted by rarity. Two lines that match share one of the rarest tenth of their words, so only those are
     joined on, and lengths, positions and a parity sketch of the words rule out nearly all pairs that don't match. A word
-    that occurs once joins nothing. Equal lines are settled first. Then lines are compared with the first one under each
+    that occurs once joins nothing. Equal lines are settled first, and short ones can have no other match. Then lines are compared with the first one under each
     of their rare words that occur often, which settles large groups of near copies with a few pairs a line. Last, all
     lines are compared, but for pairs of which both are settled. Pairs are confirmed on the words themselves.
     """
@@ -89,7 +89,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     different = stored(same.select("key", "copies", "l.*"), "different-lines")
 
     def by_word(frame: DataFrame, *columns: str) -> DataFrame:
-        found = frame.select("key", "n", "parity", "single", *columns, F.posexplode("rare").alias("at", "word"))
+        found = frame.where(F.col("n") >= LEAST_UNEQUAL).select("key", "n", "parity", "single", *columns, F.posexplode("rare").alias("at", "word"))
         return found.withColumn("at", F.col("at") + F.col("single")).drop("single")
 
     frequent = by_word(different, "often", *_PLACE).where("at >= often")
@@ -150,7 +150,7 @@ def _described(texts: DataFrame, levels: np.ndarray) -> DataFrame:
             for row, text in enumerate(batch.column(2)):
                 for number, line in enumerate((text.as_py() or "").encode("utf-8", "surrogatepass").split(b"\n")):
                     found = line.split()
-                    if len(found) < LEAST_WORDS:
+                    if not found:
                         continue
                     rows.append(row)
                     numbers.append(number)
@@ -171,16 +171,19 @@ def _described_lines(batch: pa.RecordBatch, rows: list[int], numbers: list[int],
     hashes = word_hashes(words)
     line = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     level = levels[(hashes >> _COUNTERS).astype(np.int64)].astype(np.uint64)
-    codes = distinct((line << np.uint64(48)) | (level << np.uint64(40)) | (hashes & _HASH))
+    codes = (line << np.uint64(48)) | (level << np.uint64(40)) | (hashes & _HASH)
+    order = np.argsort(codes)
+    order = order[np.append(True, np.diff(codes[order]) != 0)]
+    codes, hashes = codes[order], hashes[order]
     line, level, low = codes >> np.uint64(48), (codes >> np.uint64(40)) & np.uint64(0xFF), codes & _HASH
     starts = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
     n = np.diff(np.append(starts, len(codes)))
-    mixed = low * np.uint64(0x9E3779B97F4A7C15)
+    mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(31)
     keys = np.add.reduceat(mixed * np.uint64(0xBF58476D1CE4E5B9), starts).view(np.int64)
     parity = np.bitwise_xor.reduceat(np.uint64(1) << (mixed >> np.uint64(58)), starts).view(np.int64)
 
-    prefix = np.where(n >= LEAST_WORDS, n + (-n * PERCENT // 100) + 1, 0)
+    prefix = n + (-n * PERCENT // 100) + 1
     rare = (np.arange(len(codes)) - np.repeat(starts, n) < np.repeat(prefix, n)) & (level > 0)
     single, often, held = (np.add.reduceat(x, starts, dtype=np.int32) for x in (level == 0, level < _levels(np.array(OFTEN)), rare))
     kept = held > 0

@@ -39,6 +39,8 @@ def _rows() -> list[tuple]:
     rows += [(300, " ".join(_words(50, 60) + rows[7][1].split()[30:95] + _words(51, 9)), "xa", "s1", 1)]
     rows += [(400, None, None, None, None), (401, "", "xa", "s1", 0), (402, " \n\t ", "xa", "s1", 3), (None, "no id here", None, "s2", 10)]
     rows += [(403, " ".join(_words(60, 9000)), "xa", "s2", 1), (404, "one", "xa", "s1", 3), (404, "one", "xa", "s1", 3), (405, "123 456", "xa", "s1", 7)]
+    short = ["one", "read more", "more read", "a b c d", "1 2 3 4 5 6 7 8 9", "1 2 3 4 5 6 7 8 9 10", "1 2 3 4 5 6 7 8"]
+    rows += [(500 + i, "\n".join([*short[i:], "", " ".join(_words(70 + i, 12)), *short[:i]]), "xa", "s2", 1) for i in range(3)]
     return rows
 
 
@@ -153,10 +155,11 @@ def test_repeated_passages_equal_brute_force(documents):
 
 def test_repeated_lines_equal_brute_force(documents):
     lines = [((d, i), set(x.split())) for d, t, *_ in _rows() if d is not None for i, x in enumerate((t or "").split("\n"))]
-    lines = sorted((x for x in lines if len(x[1]) >= 5), key=lambda x: x[0])
+    lines = sorted((x for x in lines if x[1]), key=lambda x: x[0])
     want = defaultdict(int)
-    for k, ((d, _), a) in enumerate(lines):
-        want[d] += any(100 * len(a & b) >= 90 * len(a | b) for _, b in lines[:k])
+    for place, a in {p: a for p, a in lines}.items():
+        want[place[0]] += any(100 * len(a & b) >= 90 * len(a | b) for p, b in lines if p < place)
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(documents).collect()}
     assert {d: r.n_removed for d, r in got.items() if r.n_removed} == {d: n for d, n in want.items() if n}
     assert got[0].text == _rows()[0][1] and got[400].text is None
+    assert got[502].text == "\n" + " ".join(_words(72, 12))
