@@ -17,9 +17,15 @@ DIMENSIONS = 1 << 13
 #: Centroids are fitted on about this many labelled documents a language.
 SAMPLE_PER_LANGUAGE = 400
 CLUSTERS = 4
-#: A document is rejected as foreign if its cosine to the nearest centroid is lower. Even one-word documents of a known
-#: language reach it.
+#: A document is rejected as foreign if its cosine to the nearest centroid is below `SLACK` times this quantile of what
+#: labelled texts of that language and of like size reach.
+QUANTILE = 0.01
+SLACK = 0.8
+#: A size with fewer labelled texts takes the limit of the next smaller one; the smallest sizes start from LEAST_COSINE.
+LEAST_TEXTS = 20
 LEAST_COSINE = 0.04
+#: Limits for short texts are learned from the openings of labelled ones, of these many characters.
+OPENINGS = tuple(1 << n for n in range(2, 13))
 UNKNOWN = "und"
 #: ASCII bytes that are no letters separate words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -58,12 +64,37 @@ def cluster(vectors: np.ndarray, k: int, steps: int = 12) -> np.ndarray:
     return centres
 
 
+def size_level(counts: np.ndarray) -> int:
+    """Size of a text in powers of two of its different n-grams."""
+    return int(np.count_nonzero(counts)).bit_length()
+
+
+def least_cosines(texts: list[str], vectors: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """The cosine that a text of each size level must reach to count as this language.
+
+    Each half of the texts is held against centroids of the other half, as new documents will be.
+    """
+    reached: list[list[float]] = [[] for _ in range(DIMENSIONS.bit_length() + 1)]
+    for half in (0, 1) if len(texts) > 1 else ():
+        centres = cluster(vectors[1 - half :: 2], CLUSTERS)
+        for text in texts[half::2]:
+            for length in {min(len(text), n) for n in (*OPENINGS, len(text))}:
+                counts = ngram_counts(text[:length])
+                reached[size_level(counts)].append(float((centres @ weigh(counts, idf)).max()))
+    least = [LEAST_COSINE]
+    for cosines in reached[1:]:
+        least.append(SLACK * float(np.quantile(cosines, QUANTILE)) if len(cosines) >= LEAST_TEXTS else least[-1])
+    return np.array(least, dtype=np.float32)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Centroids of all languages; its size depends on the number of languages, not of documents."""
 
     languages: list[str]
     centres: np.ndarray
+    #: For each centroid, the least cosine by size level.
+    least: np.ndarray
     idf: np.ndarray
 
 
@@ -91,10 +122,13 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        vectors = np.vstack([weigh(ngram_counts(t.as_py()), idf) for t in table["text"]])
+        texts = table["text"].to_pylist()
+        vectors = np.vstack([weigh(ngram_counts(t), idf) for t in texts])
         centres = cluster(vectors, CLUSTERS)
         lang = pa.array([table["lang"][0].as_py()] * len(centres))
-        return pa.table({"lang": lang, "cluster": pa.array(range(len(centres)), pa.int32()), "centre": pa.array(list(centres), pa.list_(pa.float32()))})
+        least = [least_cosines(texts, vectors, idf)] * len(centres)
+        floats = pa.list_(pa.float32())
+        return pa.table({"lang": lang, "cluster": pa.array(range(len(centres)), pa.int32()), "centre": pa.array(list(centres), floats), "least": pa.array(least, floats)})
 
     languages = [r[0] for r in rows.select("lang").distinct().orderBy("lang").collect()]
     fitted = []
@@ -103,11 +137,12 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         together = samples[0]
         for s in samples[1:]:
             together = together.unionAll(s)
-        fitted = together.groupBy("lang").applyInArrow(fit, "lang string, cluster int, centre array<float>").collect()
+        fitted = together.groupBy("lang").applyInArrow(fit, "lang string, cluster int, centre array<float>, least array<float>").collect()
         fitted.sort(key=lambda r: (r["lang"], r["cluster"]))
     return LanguageModel(
         [r["lang"] for r in fitted],
         np.array([r["centre"] for r in fitted], dtype=np.float32).reshape(-1, DIMENSIONS),
+        np.array([r["least"] for r in fitted], dtype=np.float32),
         idf,
     )
 
@@ -116,8 +151,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Predict the language of each whole ``text``; all other columns are carried along.
 
     Adds ``lang_pred``, ``score`` (cosine to the nearest centroid, 0 to 1) and ``accepted``. Null texts, texts without
-    a letter and all texts under an empty model get ``und``, score 0 and are not accepted. A text too far from its
-    nearest centroid keeps that centroid's language but is not accepted. Result columns replace columns of the same
+    a letter and all texts under an empty model get ``und``, score 0 and are not accepted. A text farther from its
+    nearest centroid than nearly all labelled texts of that language and of like size keeps that centroid's language but is not accepted. Result columns replace columns of the same
     name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -132,11 +167,12 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     scores.append(0.0)
                     near.append(False)
                     continue
-                cosines = m.centres @ weigh(ngram_counts(text.as_py()), m.idf)
+                counts = ngram_counts(text.as_py())
+                cosines = m.centres @ weigh(counts, m.idf)
                 best = int(np.argmax(cosines))
                 names.append(m.languages[best])
                 scores.append(min(1.0, max(0.0, float(cosines[best]))))
-                near.append(bool(cosines[best] >= LEAST_COSINE))
+                near.append(bool(cosines[best] >= m.least[best, size_level(counts)]))
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(near, pa.bool_())], ["lang", "score", "near"])
 
     predicted = F.arrow_udf(predict, "lang string, score double, near boolean", F.ArrowUDFType.SCALAR_ITER)

@@ -109,6 +109,20 @@ def test_packing_is_an_exact_round_trip(documents):
         assert end <= capacity and (capacity == min(packing.CAPACITIES) or end > capacity // 2)
 
 
+def test_a_language_left_out_of_training_is_rejected(spark):
+    # Three languages made up of syllables of their own over the same letters.
+    def text(seed, lang, words):
+        pick = random.Random(seed)
+        syllables = [a + b for k, a in enumerate("bdfglmnprst") for j, b in enumerate("aeiou") if (k + j) % 3 == lang]
+        return " ".join("".join(pick.choice(syllables) for _ in range(3)) for _ in range(words))
+
+    rows = [(i, text(i, i % 3, 15 + i % 90), f"x{i % 3}", None, None) for i in range(600)]
+    model = language.fit_languages(spark.createDataFrame([r for r in rows[:450] if r[2] != "x2"], SCHEMA))
+    got = language.identify_language(spark.createDataFrame(rows[450:], SCHEMA), model).collect()
+    assert not any(r.accepted for r in got if r.lang == "x2")
+    assert sum(r.accepted for r in got if r.lang != "x2") >= 98
+
+
 def test_languages_are_told_apart_and_foreign_text_is_rejected(spark):
     def text(seed, letters):
         pick = random.Random(seed)
