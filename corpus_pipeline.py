@@ -32,13 +32,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in training order, each as often as its source's schedule takes it."""
-    return mix_sources(docs).where(F.col("pass").isNotNull()).select(docs.columns)
+    """Lay the documents out in training order, each as often as its source's schedule takes it; ``position`` is added."""
+    return mix_sources(docs).where(F.col("pass").isNotNull()).select(*(c for c in docs.columns if c != "position"), "position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences."""
-    return pack_documents(docs)
+    """Pack the documents into training sequences, numbered in training order."""
+    return pack_documents(docs, order="position")
 
 
 STAGES = [

@@ -16,6 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Documents are packed in groups of about this many bytes of text, one task at a time.
 GROUP_BYTES = 24_000_000
+#: Ordered documents are packed in at least this many ranges, so that small tables keep their order too, and passes of
+#: one document stay apart. Ranges are made up of RANGE_CELLS cells each.
+LEAST_RANGES = 16
+RANGE_CELLS = 16
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -65,15 +69,32 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost: Callable[[
     return chosen, [next(c for c in sizes if c >= u) for u in used]
 
 
-def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = training_cost) -> DataFrame:
+def _in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
+    """Number consecutive ranges of ``_position`` with about equal bytes, as ``_bundle``."""
+    cells = ranges * RANGE_CELLS
+    placed = docs.withColumn("_cell", F.least(F.floor(F.col("_position") * cells), F.lit(cells - 1)).cast("long"))
+    sizes = placed.groupBy("_cell").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")).orderBy("_cell").collect()
+    total, before, bundles = sum(r["size"] for r in sizes), 0, []
+    for r in sizes:
+        bundles.append((r["_cell"], (2 * before + r["size"]) * ranges // (2 * total)))
+        before += r["size"]
+    return placed.join(F.broadcast(docs.sparkSession.createDataFrame(bundles, "_cell long, _bundle long")), "_cell")
+
+
+def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = training_cost, order: str | None = None) -> DataFrame:
     """Pack whole documents into sequences of the permitted lengths with little padding.
 
     Needs ``doc_id`` and ``text``. Documents too long for the largest sequence are cut into pieces. Returns one row per
     piece: ``sequence`` (id), ``capacity``, ``offset`` (its first place in the sequence), ``doc_id``, ``piece`` (from
     0), ``n_words`` and ``text``. A piece takes its words and one separator. Null and empty texts take only a
     separator. Documents are grouped by hash, and each group is packed on its own, so a lost task is simply repeated.
+
+    ``order`` names a column with each row's training position, from 0 to 1 (null counts as 1). Groups are then
+    consecutive ranges of it with about equal bytes, and sequences are numbered from range to range: read by
+    ``sequence``, they keep the order of the documents.
     """
-    docs = documents.select("doc_id", "text")
+    position = F.lit(None) if order is None else F.least(F.greatest(F.coalesce(F.col(order), F.lit(1.0)), F.lit(0.0)), F.lit(1.0))
+    docs = documents.select("doc_id", "text", position.cast("double").alias("_position"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = math.ceil(total / GROUP_BYTES) or 1
     longest = max(capacities) - 1
@@ -92,5 +113,9 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
 
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     schema = pa.schema([("sequence", pa.int64()), ("capacity", pa.int32()), ("offset", pa.int32()), ("doc_id", to_arrow_type(documents.schema["doc_id"].dataType)), ("piece", pa.int32()), ("n_words", pa.int32()), ("text", pa.string())])
-    bundled = docs.withColumn("_bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    if order is None:
+        bundled = docs.withColumn("_bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    else:
+        bundled = _in_ranges(docs, max(groups, LEAST_RANGES))
+    bundled = bundled.select("doc_id", "text", "_bundle")
     return bundled.groupBy("_bundle").applyInArrow(pack, f"sequence long, capacity int, offset int, doc_id {doc_type}, piece int, n_words int, text string")

@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from liftlens.llm import curriculum, language, line_dedup, near_dedup, packing, repeats, sharding
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -109,6 +110,21 @@ def test_packing_is_an_exact_round_trip(documents):
         assert end <= capacity and (capacity == min(packing.CAPACITIES) or end > capacity // 2)
 
 
+def test_packed_sequences_keep_the_training_order(spark):
+    docs = spark.createDataFrame([(i, " ".join(_words(i, 60)), "xa", f"s{i % 3}", 1) for i in range(900)], SCHEMA)
+    times = defaultdict(list)
+    for r in curriculum.mix_sources(docs).where("pass is not null").collect():
+        times[r.doc_id].append(r.position)
+    packed = sorted(corpus_pipeline.pack(spark, corpus_pipeline.mix(spark, docs, ""), "").collect(), key=lambda r: r.sequence)
+    assert len(packed) == sum(map(len, times.values())) > len(times)
+    assert len({(r.sequence, r.doc_id) for r in packed}) == len(packed)
+    latest = 0.0
+    for r in packed:
+        if len(times[r.doc_id]) == 1:
+            assert times[r.doc_id][0] > latest - 0.15
+            latest = max(latest, times[r.doc_id][0])
+
+
 def test_a_language_left_out_of_training_is_rejected(spark):
     # Three languages made up of syllables of their own over the same letters.
     def text(seed, lang, words):
