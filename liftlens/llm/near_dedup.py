@@ -24,8 +24,9 @@ MINIMA = 128
 BAND = 4
 #: Low bits kept of each minimum; 32 minima fill one long.
 BITS = 2
-#: A pair is confirmed on whole sets only if its estimate comes within this margin, about four standard deviations.
-MARGIN = 0.18
+#: A pair is confirmed on whole sets only if its estimate comes within this margin. At 75 % similarity it misses fewer
+#: pairs than the bands do.
+MARGIN = 0.25
 #: Documents that share a band are compared in blocks of about this many shingles.
 BLOCK_SHINGLES = 2_000_000
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import defaultdict
 
@@ -153,6 +154,14 @@ def test_languages_are_told_apart_and_foreign_text_is_rejected(spark):
     assert [(got[i].lang_pred, got[i].score) for i in (901, 902)] == [("und", 0.0)] * 2
 
 
+def test_estimates_miss_fewer_pairs_than_bands():
+    share, n = near_dedup.PERCENT / 100, near_dedup.MINIMA
+    chance = 0.5**near_dedup.BITS
+    alike = share + (1 - share) * chance
+    missed = sum(math.comb(n, k) * alike**k * (1 - alike) ** (n - k) for k in range(n + 1) if (k / n - chance) / (1 - chance) < share - near_dedup.MARGIN)
+    assert missed < (1 - share**near_dedup.BAND) ** (n // near_dedup.BAND)
+
+
 def test_near_duplicates_equal_brute_force(documents):
     rows = [(d, (t or "").lower().split()) for d, t, *_ in _rows() if d is not None]
     sets = [{tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set() for _, w in rows]
