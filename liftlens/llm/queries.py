@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.llm import chat, curriculum, exact_search, language, line_dedup, near_dedup, near_search, packing, repeats, sharding
+from liftlens.llm import chat, curriculum, exact_search, language, line_dedup, near_dedup, near_search, packing, repeats, sharding, vector_codes
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier one."""
     return line_dedup.remove_repeated_lines(_table(spark, root, "documents")).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as sixteen codebook entries, with what the codes lose."""
+    return vector_codes.compress_vectors(_table(spark, root, "embeddings"))
