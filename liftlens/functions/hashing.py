@@ -12,6 +12,7 @@ xxHash specification with column arithmetic; no Python runs per row.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -117,3 +118,24 @@ def with_assignment_score(df: DataFrame, user_id: str, salt: str, out: str = "sc
     return hashed.withColumn(out, F.col("__assignment_hash").cast("double") / F.lit(float(_MASK32))).drop(
         "__assignment_hash"
     )
+
+
+def assignment_hashes(digests: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """The same hash for every pair of a user and a salt: one row per SHA-1 digest (five little-endian 32-bit words).
+
+    Only the last two words of the hashed bytes depend on the salt, so the others are mixed once per user.
+    """
+    p1, p2, p3, p4 = (np.uint32(p) for p in (PRIME32_1, PRIME32_2, PRIME32_3, PRIME32_4))
+
+    def turned(x: np.ndarray, bits: int) -> np.ndarray:
+        return (x << np.uint32(bits)) | (x >> np.uint32(32 - bits))
+
+    starts = [(ASSIGNMENT_SEED + x) & _MASK32 for x in (PRIME32_1 + PRIME32_2, PRIME32_2, 0, -PRIME32_1)]
+    lanes = [turned(np.uint32(start) + digests[:, i] * p2, 13) * p1 for i, start in enumerate(starts)]
+    mixed = sum(turned(lane, bits) for lane, bits in zip(lanes, (1, 7, 12, 18), strict=True)) + np.uint32(28)
+    mixed = (turned(mixed + digests[:, 4] * p3, 17) * p4)[:, None]
+    for word in ((salts & _MASK32).astype(np.uint32), (salts >> 32).astype(np.uint32)):
+        mixed = turned(mixed + word * p3, 17) * p4
+    mixed = (mixed ^ (mixed >> np.uint32(15))) * p2
+    mixed = (mixed ^ (mixed >> np.uint32(13))) * p3
+    return mixed ^ (mixed >> np.uint32(16))

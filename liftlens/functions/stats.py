@@ -1,4 +1,4 @@
-"""Statistics as column expressions: the 2x2 Pearson chi-squared test and its p-value."""
+"""Statistics as column expressions: the 2x2 Pearson chi-squared test, its p-value, and quantiles of the normal distribution."""
 
 from __future__ import annotations
 
@@ -29,3 +29,9 @@ def chi2_p_value(chi2: Column) -> Column:
     arg = F.sqrt(F.coalesce(chi2, F.lit(0.0)) / F.lit(2.0))
     erfc = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), arg).cast("double")
     return F.when(chi2.isNotNull(), erfc)
+
+
+def normal_upper_quantile(tail: Column) -> Column:
+    """The value that a standard normal variable exceeds with probability ``tail``."""
+    inverse = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfcInv"), tail * F.lit(2.0)).cast("double")
+    return inverse * F.lit(2.0**0.5)

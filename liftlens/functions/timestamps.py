@@ -6,9 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_FORMAT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+
+
 def parsed_datetime(ts: Column) -> Column:
-    """The text read as a date-time without a time zone, or NULL where it does not parse."""
-    return ts.try_cast("timestamp_ntz")
+    """A ``YYYY-MM-DD HH:MM:SS[.ffffff]`` text as a date-time without a time zone, or NULL for any other text."""
+    return F.when(ts.rlike(_FORMAT), ts.try_cast("timestamp_ntz"))
 
 
 def epoch_seconds(ts: Column, on_error: str = "fail") -> Column:

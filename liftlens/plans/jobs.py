@@ -10,11 +10,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from liftlens.config import MICROS_PER_EURO, ReportSettings
-from liftlens.operators import approx, assignment, cleaning, cohorts, diagnostics
+from liftlens.operators import approx, assignment, cleaning, cohorts, corrections, diagnostics
 from liftlens.operators.dedup import expand_weighted, weighted_events
 from liftlens.operators.skew import skew_safe_join
 from liftlens.operators.ingest import (
@@ -27,8 +27,9 @@ from liftlens.operators.ingest import (
     revenue_events_of_marked_users,
     upgrade_legacy,
 )
-from liftlens.plans import layout
+from liftlens.plans import certainty, layout
 from liftlens.plans.report import REPORT_COLUMNS, incrementality_report, segment_inputs
+from liftlens.plans.run import RunSettings, run_report
 from liftlens.session import new_run_dir
 from liftlens.sources import curated, sinks
 from liftlens.sources.tables import read_table
@@ -44,6 +45,23 @@ ATTRIBUTION_DAYS = (dt.date(2024, 3, 1), dt.date(2024, 4, 4))
 AUDIT_DAY = dt.date(2024, 3, 1)
 SWEEP_SHARES = [round(0.05 * i, 2) for i in range(1, 11)]
 CUSTOMER = "customer"
+FULL_RUN = RunSettings(CUSTOMER, tuple(AUDIENCES), MARK_DAYS, ATTRIBUTION_DAYS, report=SETTINGS)
+#: Users who stopped buying: groups of campaigns, with repeated purchases removed and the members written out.
+LAPSED_RUN = RunSettings(
+    "lapsed",
+    ("lapsed_buyers_7d", "lapsed_buyers_30d"),
+    (dt.date(2024, 3, 1), dt.date(2024, 3, 21)),
+    (dt.date(2024, 3, 1), dt.date(2024, 4, 4)),
+    export_members=True,
+    report=ReportSettings(dedup="collapse", per_campaign_results=False),
+)
+#: Users who left a full cart: each campaign on its own, judged by how many users fill one again.
+CARTS_RUN = RunSettings(
+    "carts",
+    ("cart_abandoners",),
+    (dt.date(2024, 3, 4), dt.date(2024, 3, 28)),
+    report=ReportSettings(revenue_event="add_to_cart", use_converters_for_significance=True),
+)
 
 _MP = float(MICROS_PER_EURO)
 
@@ -139,6 +157,13 @@ def curate_exports_incremental(spark: SparkSession, root: str) -> DataFrame:
     return curated.finished_days(spark, target)
 
 
+def apply_corrected_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Curate the exports, then replace the days delivered again; one row per such day tells what changed."""
+    target = new_run_dir(spark, "curated_exports")
+    curated.curate_incremental(spark, raw_marks(spark, root), raw_attributions(spark, root), target)
+    return corrections.apply_corrections(target, read_table(spark, root, "corrected_exports"), SETTINGS.revenue_event)
+
+
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows that fail validation, with the reason, written to their own table."""
     rows = quarantine_marks_and_spend(raw_marks(spark, root)).unionByName(
@@ -288,6 +313,15 @@ def report_converter_significance(spark: SparkSession, root: str) -> DataFrame:
     return report(spark, root, settings=ReportSettings(use_converters_for_significance=True))
 
 
+def corrected_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure of the report before and after the corrected exports, and whether it changed."""
+    exports = {"marks_and_spend": raw_marks(spark, root), "attributions": raw_attributions(spark, root)}
+    corrected = read_table(spark, root, "corrected_exports")
+    mended = [corrections.with_corrections(e, *corrections.read_corrections(corrected, s)[:2]) for s, e in exports.items()]
+    published = run_report(*exports.values(), FULL_RUN, groups(spark, root))
+    return layout.changed_metrics(published, run_report(*mended, FULL_RUN, groups(spark, root)))
+
+
 def report_by_audience(spark: SparkSession, root: str) -> DataFrame:
     """Each audience as a separate experiment: the marks, doubles and purchases of that audience only.
 
@@ -321,17 +355,25 @@ def report_with_legacy(spark: SparkSession, root: str) -> DataFrame:
 
 def report_run(spark: SparkSession, root: str) -> DataFrame:
     """The analyst's job: ingest, remove double-marked users (logged), report all segments, write the CSV."""
-    m = marks(spark, root).where(F.col("export_date").between(*MARK_DAYS))
-    e = revenue_events(spark, root).where(F.col("export_date").between(*ATTRIBUTION_DAYS))
-    removed = Observation("double_marked_users")
-    result = incrementality_report(m, e, groups(spark, root), SETTINGS, observation=removed).select(*REPORT_COLUMNS)
-    target = new_run_dir(spark, "report")
-    stored = f"{target}/rows"
-    result.write.mode("overwrite").parquet(stored)
-    cleaning.log_removed(removed.get)
-    rows = spark.read.parquet(stored)
-    sinks.write_report_csv(layout.report_layout(rows), target, CUSTOMER, *MARK_DAYS)
-    return rows
+    return run_report(raw_marks(spark, root), raw_attributions(spark, root), FULL_RUN, groups(spark, root))
+
+
+def report_with_settings(spark: SparkSession, root: str) -> DataFrame:
+    """Two customers' runs with different settings, one after the other; ``run`` names the customer."""
+    exports = raw_marks(spark, root), raw_attributions(spark, root)
+    lapsed = run_report(*exports, LAPSED_RUN, groups(spark, root)).withColumn("run", F.lit(LAPSED_RUN.customer))
+    carts = run_report(*exports, CARTS_RUN).withColumn("run", F.lit(CARTS_RUN.customer))
+    return lapsed.unionByName(carts).select("run", *REPORT_COLUMNS)
+
+
+def revenue_confidence_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """How certain the incremental revenue and the return on ad spend are, for every report segment."""
+    return certainty.revenue_intervals(marks(spark, root), revenue_events(spark, root), groups(spark, root), SETTINGS)
+
+
+def revenue_reassignment_test(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the incremental revenue could be chance, judged by redrawing everyone's arm many times."""
+    return certainty.reassignment_test(marks(spark, root), revenue_events(spark, root), SETTINGS)
 
 
 def report_layout(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,7 @@ grows with one hot id, campaign or segment. Only a handful of rows per segment r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -63,7 +63,7 @@ def with_catalog(
     return joined.withColumn("hypotheses", hypotheses.cast("long"))
 
 
-def segment_inputs(
+def segment_outcomes(
     curated_marks: DataFrame,
     events: DataFrame,
     groups: DataFrame | None = None,
@@ -74,7 +74,7 @@ def segment_inputs(
     summary: DataFrame | None = None,
     observation: Observation | None = None,
 ) -> DataFrame:
-    """Per segment: hypotheses, arm sizes, conversions, converters, revenue and spend (money in micros).
+    """Per segment and user: ``first_mark`` (null without one), ``spend``, ``conversions`` and ``revenue`` (in micros).
 
     ``summary`` (from ``user_campaign_summary``) and ``weighted`` (from ``weighted_events``) may be given instead of
     being derived from the rows, for instance when they are kept up to date incrementally.
@@ -107,15 +107,39 @@ def segment_inputs(
     rows = converted.select(*user_keys, "first_mark", "spend", "n", "revenue").unionByName(
         seg_users.select(*user_keys, "first_mark", "spend", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("revenue"))
     )
-    per_user = rows.groupBy(*user_keys).agg(
+    return rows.groupBy(*user_keys).agg(
         F.max("first_mark").alias("first_mark"),
         F.max("spend").alias("spend"),
         F.sum("n").alias("conversions"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def arm_conditions() -> tuple[Column, Column]:
+    """Whether a row of ``segment_outcomes`` is a test user, and whether it is a control user."""
     marked = F.col("first_mark").isNotNull()
-    test = marked & cohorts.code_is_test(F.col("first_mark"))
-    control = marked & ~cohorts.code_is_test(F.col("first_mark"))
+    return marked & cohorts.code_is_test(F.col("first_mark")), marked & ~cohorts.code_is_test(F.col("first_mark"))
+
+
+def segment_inputs(
+    curated_marks: DataFrame,
+    events: DataFrame,
+    groups: DataFrame | None = None,
+    settings: ReportSettings = ReportSettings(),
+    kinds: tuple[str, ...] = KINDS,
+    scope: list[str] | None = None,
+    weighted: DataFrame | None = None,
+    summary: DataFrame | None = None,
+    observation: Observation | None = None,
+) -> DataFrame:
+    """Per segment: hypotheses, arm sizes, conversions, converters, revenue and spend (money in micros).
+
+    The arguments are those of ``segment_outcomes``.
+    """
+    scope = scope or []
+    keys = [*scope, *SEGMENT]
+    per_user = segment_outcomes(curated_marks, events, groups, settings, kinds, scope, weighted, summary, observation)
+    test, control = arm_conditions()
     converted_user = F.col("conversions") > 0
     seg_sizes = per_user.groupBy(*keys).agg(
         F.count_if(test).alias("test_size"),

@@ -68,6 +68,7 @@ def report_sql(
     by_audience: bool = False,
     with_legacy: bool = False,
     select: str | None = None,
+    revenue_event: str = "purchase",
 ) -> str:
     """The report (or, with ``select``, one of its intermediate tables) as one DuckDB statement."""
     scope = "audience, " if by_audience else ""
@@ -115,7 +116,7 @@ marked AS (SELECT DISTINCT {scope}user_id FROM ms WHERE event_type = 'mark'),
 ev AS (
   SELECT {_ts('ts')} AS ts, user_id, revenue_eur, appsflyer_deduplicated, audience, export_date
   FROM attributions SEMI JOIN marked USING ({scope}user_id)
-  WHERE partner_event = 'purchase' AND length(user_id) = 36 AND ({events_where})),
+  WHERE partner_event = '{revenue_event}' AND length(user_id) = 36 AND ({events_where})),
 evd AS ({_dedup_cte(dedup)}),
 segs AS ({' UNION ALL '.join(segs)}),
 seg_rows AS (SELECT * FROM segs),
@@ -210,6 +211,15 @@ REPORT_PERIOD_SQL = report_sql(
     marks_where="export_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-14'",
     events_where="export_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-21'",
 )
+_LAPSED = "audience IN ('lapsed_buyers_7d', 'lapsed_buyers_30d') AND export_date BETWEEN DATE '2024-03-01' AND "
+_CARTS = "audience = 'cart_abandoners' AND export_date BETWEEN DATE '2024-03-04' AND DATE '2024-03-28'"
+_LAPSED_REPORT = report_sql(("total", "group"), f"{_LAPSED} DATE '2024-03-21'", f"{_LAPSED} DATE '2024-04-04'", dedup="collapse")
+_CARTS_REPORT = report_sql(("total", "campaign"), _CARTS, _CARTS, converters=True, revenue_event="add_to_cart")
+#: Two runs with other audiences, days, events and options.
+REPORT_WITH_SETTINGS_SQL = f"""
+SELECT 'lapsed' AS run, * FROM ({_LAPSED_REPORT})
+UNION ALL
+SELECT 'carts' AS run, * FROM ({_CARTS_REPORT})"""
 REPORT_WITH_LEGACY_SQL = report_sql(("total",), with_legacy=True)
 SEGMENT_CATALOG_SQL = report_sql(select="SELECT segment_kind, segment, hypotheses FROM report")
 ARM_SIZES_BY_SEGMENT_SQL = report_sql(

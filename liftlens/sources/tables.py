@@ -75,6 +75,18 @@ CAMPAIGN_GROUPS = T.StructType(
     ]
 )
 
+#: Export files delivered again, as lines of text with their file's header.
+CORRECTED_EXPORTS = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("audience", T.StringType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("export_date", T.DateType()),
+        T.StructField("header", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 #: Curated marks and spend: typed, validated rows.
 CURATED_MARKS_AND_SPEND = T.StructType(
     [
@@ -110,6 +122,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "experiments": EXPERIMENTS,
     "assignment_requests": ASSIGNMENT_REQUESTS,
     "campaign_groups": CAMPAIGN_GROUPS,
+    "corrected_exports": CORRECTED_EXPORTS,
 }
 
 

@@ -12,6 +12,8 @@ from liftlens.plans import jobs, layout
 from liftlens.session import new_run_dir
 from liftlens.sources import curated, sinks
 
+from . import builders
+
 
 def _multiset(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((v is None, str(v)) for v in r))
@@ -26,12 +28,12 @@ def test_incremental_curation_survives_a_stop(spark, data_dir):
     curated.curate_incremental(spark, raw_m, raw_a, target, only_days=some)
     # A stop between writing the data and recording the day: the data of one more day is already there.
     extra = raw_m.where(F.col("export_date") == dt.date(2024, 3, 6))
-    curated.write_partitioned(curate_marks_and_spend(extra), f"{target}/marks_and_spend")
+    curated.write_partitioned(curate_marks_and_spend(extra), f"{target}/marks_and_spend/run=stopped")
     curated.curate_incremental(spark, raw_m, raw_a, target)
     curated.curate_incremental(spark, raw_m, raw_a, target)
-    stored_m = curated.read_curated(spark, f"{target}/marks_and_spend", "marks_and_spend").select(*jobs.CURATED_MARKS_COLUMNS)
+    stored_m = curated.read_current(spark, target, "marks_and_spend").select(*jobs.CURATED_MARKS_COLUMNS)
     assert _multiset(stored_m) == _multiset(jobs.marks(spark, root))
-    stored_a = curated.read_curated(spark, f"{target}/attributions", "attributions")
+    stored_a = curated.read_current(spark, target, "attributions")
     expected_a = curate_revenue_events(raw_a).select(*stored_a.columns)
     assert _multiset(stored_a) == _multiset(expected_a)
     days = curated.finished_days(spark, target)
@@ -42,6 +44,28 @@ def test_incremental_curation_survives_a_stop(spark, data_dir):
         assert per_day[(r.audience, "marks_and_spend", r.export_date)] == r["count"]
 
 
+def test_a_day_redone_without_valid_rows_is_empty(spark):
+    good = builders.marks(spark, [(100, "A", "test", 1, None, "mark"), (100, "B", "control", 1, None, "mark")])
+    other = builders.marks(spark, [(100, "C", "test", 1, None, "mark")], day=dt.date(2019, 1, 2))
+    bad = builders.marks(spark, [(100, "short", "test", 1, None, "mark")])
+    events = builders.attributions(spark, [(200, "A", "purchase", 1)])
+    target = new_run_dir(spark, "test_redone")
+
+    def stored():
+        return sorted((r.export_date.day, r.user_id.strip("-")) for r in curated.read_current(spark, target, "marks_and_spend").collect())
+
+    curated.curate_incremental(spark, good.unionByName(other), events, target)
+    curated.curate_incremental(spark, bad, events, target)  # Finished days are skipped.
+    assert stored() == [(1, "A"), (1, "B"), (2, "C")]
+    # A stop halfway through redoing the day leaves new rows without a manifest entry.
+    curated.write_partitioned(curate_marks_and_spend(other.withColumn("export_date", F.lit(dt.date(2019, 1, 1)))), f"{target}/marks_and_spend/run=stopped")
+    assert stored() == [(1, "A"), (1, "B"), (2, "C")]
+    curated.curate_incremental(spark, bad, events, target, overwrite=True)
+    assert stored() == [(2, "C")]
+    days = {(r.source, r.export_date.day): r["rows"] for r in curated.finished_days(spark, target).collect()}
+    assert days == {("marks_and_spend", 1): 0, ("marks_and_spend", 2): 1, ("attributions", 1): 1}
+
+
 def test_read_days_prunes_partitions(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     df = jobs.read_curated_days(spark, root)

@@ -21,6 +21,7 @@ CASES = {
     "report_by_audience": (jobs.report_by_audience, report_sql.REPORT_BY_AUDIENCE_SQL),
     "report_period": (jobs.report_period, report_sql.REPORT_PERIOD_SQL),
     "report_with_legacy": (jobs.report_with_legacy, report_sql.REPORT_WITH_LEGACY_SQL),
+    "report_with_settings": (jobs.report_with_settings, report_sql.REPORT_WITH_SETTINGS_SQL),
     "segment_catalog": (jobs.segment_catalog, report_sql.SEGMENT_CATALOG_SQL),
     "arm_sizes_by_segment": (jobs.arm_sizes_by_segment, report_sql.ARM_SIZES_BY_SEGMENT_SQL),
     "arm_outcomes_by_segment": (jobs.arm_outcomes_by_segment, report_sql.ARM_OUTCOMES_BY_SEGMENT_SQL),
