@@ -117,11 +117,10 @@ def highest_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataF
     piece = F.pmod(F.xxhash64("vec_id"), F.element_at(F.create_map(*(F.lit(x) for pair in counts.items() for x in pair)), F.col("ring")))
     blocks = rows.select((F.col("ring") * most + piece).alias("block"), "vec_id", "vector")
     queries = rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    asking = queries.count()
 
     def score(asked: DataFrame, first: bool) -> DataFrame:
         visits = asked.select(F.explode(ask(first)("query", "limit")).alias("block"), "query_id", "query", "limit")
-        return nearest_in_blocks(blocks, visits, asking, k, lambda block, query: -(block @ query))
+        return nearest_in_blocks(blocks, visits, k, lambda block, query: -(block @ query))
 
     opening = stored(score(queries.withColumn("limit", F.lit(math.inf)), True), "first-rings")
     limits = opening.where(F.col("rank") == k).select("query_id", F.col("badness").alias("limit"))

@@ -30,11 +30,23 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def _drawn(key: str, share: Column) -> Column:
+    """Whether a hash of the key falls into ``share`` of its range: the same rows on every run."""
+    return F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < F.floor(share * (1 << 30))
+
+
 def bounded_sample(frame: DataFrame, key: str, rows: int) -> DataFrame:
-    """About ``rows`` rows (all, if there are fewer), chosen by a hash of the key: the same ones on every run."""
-    total = max(1, frame.count())
-    share = min(1.0, rows / total)
-    return frame.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    """About ``rows`` rows (all, if there are fewer), chosen by a hash of the key."""
+    return frame.where(_drawn(key, F.lit(min(1.0, rows / max(1, frame.count())))))
+
+
+def sample_of_each(frame: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows of each group (all, if it has fewer), chosen by a hash of the key.
+
+    The rows are read twice, however many groups there are. The groups must be few enough to copy to every task.
+    """
+    shares = frame.groupBy(group).agg(F.least(F.lit(1.0), F.lit(float(rows)) / F.count(F.lit(1))).alias("_share"))
+    return frame.join(F.broadcast(shares), group).where(_drawn(key, F.col("_share"))).drop("_share")
 
 
 def running_totals(frame: DataFrame, group: str, order: Column, sums: Sequence[str]) -> DataFrame:

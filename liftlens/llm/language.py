@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from liftlens.llm.frames import bounded_sample
+from liftlens.llm.frames import sample_of_each
 
 #: N-grams of 1 to 3 bytes of lower-cased letters are hashed into this many dimensions.
 DIMENSIONS = 1 << 13
@@ -130,15 +130,9 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
         floats = pa.list_(pa.float32())
         return pa.table({"lang": lang, "cluster": pa.array(range(len(centres)), pa.int32()), "centre": pa.array(list(centres), floats), "least": pa.array(least, floats)})
 
-    languages = [r[0] for r in rows.select("lang").distinct().orderBy("lang").collect()]
-    fitted = []
-    if languages:
-        samples = [bounded_sample(rows.where(F.col("lang") == x), "doc_id", SAMPLE_PER_LANGUAGE) for x in languages]
-        together = samples[0]
-        for s in samples[1:]:
-            together = together.unionAll(s)
-        fitted = together.groupBy("lang").applyInArrow(fit, "lang string, cluster int, centre array<float>, least array<float>").collect()
-        fitted.sort(key=lambda r: (r["lang"], r["cluster"]))
+    sample = sample_of_each(rows, "lang", "doc_id", SAMPLE_PER_LANGUAGE)
+    fitted = sample.groupBy("lang").applyInArrow(fit, "lang string, cluster int, centre array<float>, least array<float>").collect()
+    fitted.sort(key=lambda r: (r["lang"], r["cluster"]))
     return LanguageModel(
         [r["lang"] for r in fitted],
         np.array([r["centre"] for r in fitted], dtype=np.float32).reshape(-1, DIMENSIONS),
@@ -152,8 +146,9 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Adds ``lang_pred``, ``score`` (cosine to the nearest centroid, 0 to 1) and ``accepted``. Null texts, texts without
     a letter and all texts under an empty model get ``und``, score 0 and are not accepted. A text farther from its
-    nearest centroid than nearly all labelled texts of that language and of like size keeps that centroid's language but is not accepted. Result columns replace columns of the same
-    name.
+    nearest centroid than nearly all labelled texts of that language and of like size keeps that centroid's language but
+    is not accepted. Ties go to the language that comes first by name. Rows are judged one by one, so repeated rows get
+    the same result. Result columns replace columns of the same name.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

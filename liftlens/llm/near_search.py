@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from liftlens.llm.blocks import BLOCK_ROWS, distances, finite, matrix, nearest_in_blocks
@@ -20,6 +20,8 @@ BITS = 12
 #: A query looks this share of all rows ahead and back on every curve. Vectors without structure need this much; the
 #: true neighbours of clustered vectors lie closer.
 REACH = 0.05
+#: A block holds at least this many times the number of results.
+LEAST_ROWS = 4
 #: Ranges of the curves are fitted on about this many rows.
 SAMPLE = 20_000
 
@@ -77,18 +79,31 @@ class Curves:
         return np.array(first).T, np.array(last).T
 
 
+def met_before(curve: int, places: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Which rows a query has met on a curve before ``curve``.
+
+    ``places`` has each row's block on every curve, ``seen`` the first block the query looks at on every curve, then the
+    last ones.
+    """
+    first, last = seen.reshape(2, -1)[:, :curve]
+    return ((places[:, :curve] >= first) & (places[:, :curve] <= last)).any(axis=1)
+
+
 def near_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = CURVES, reach: float = REACH) -> DataFrame:
     """Find about the ``k`` nearest other rows of each query by Euclidean distance.
 
     Needs ``vec_id`` and ``embedding``; other columns are ignored. On every curve the rows are range-partitioned into
-    blocks by their Hilbert key. A query is scored against the rows of its own and the neighbouring blocks of every
-    curve, and the results are merged. Returns ``query_id``, ``rank``, ``vec_id`` and ``score`` (the distance).
+    blocks by their Hilbert key. A query meets the rows of its own and the neighbouring blocks of every curve, scores each
+    of them on the first curve where they meet, and the results are merged. Returns ``query_id``, ``rank``, ``vec_id`` and
+    ``score`` (the distance).
 
     Vectors that are null, all zero, hold null or non-finite components, or differ in length from most take no part.
-    Rows that share a ``vec_id`` count as one. Ties go to the smaller ``vec_id``.
+    Rows that share a ``vec_id`` count as one. Ties go to the smaller ``vec_id``. Small tables have fewer blocks, so that
+    each query meets at least as many rows as it wants results.
     """
     known = vectors.where(finite("embedding") & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
-    width = known.groupBy(F.size("embedding")).count().orderBy(F.desc("count"), F.desc("size(embedding)")).first()
+    width = known.groupBy(F.size("embedding")).agg(F.count(F.lit(1)), F.count_distinct("vec_id"))
+    width = width.orderBy(F.desc("count(1)"), F.desc("size(embedding)")).first()
     if width is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     known = known.where(F.size("embedding") == width[0]).select("vec_id", F.col("embedding").alias("vector"))
@@ -96,24 +111,35 @@ def near_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, curves: i
     if not len(sample):
         sample = matrix(known.limit(1).select("vector").toArrow()["vector"])
     blocks = max(math.ceil(2 / reach), math.ceil(width[1] / BLOCK_ROWS))
+    blocks = max(1, min(blocks, width[2] // (LEAST_ROWS * k)))
     ahead = math.ceil(reach * blocks)
     shared = vectors.sparkSession.sparkContext.broadcast(Curves(sample, blocks, curves))
 
-    def deal(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for ids, batch in batches:
             first, last = shared.value.ranges(matrix(batch))
-            chosen = first + ids.to_numpy()[:, None] % (last - first + 1) + np.arange(first.shape[1]) * blocks
-            yield pa.array(list(chosen), pa.list_(pa.int64()))
+            yield pa.array(list((first + ids.to_numpy()[:, None] % (last - first + 1)).astype(np.int32)), pa.list_(pa.int32()))
 
-    def visit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def look(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             first, last = shared.value.ranges(matrix(batch))
-            yield pa.array([[c * blocks + b for c, (f, t) in enumerate(zip(fs, ts, strict=True)) for b in range(max(0, f - ahead), min(blocks - 1, t + ahead) + 1)] for fs, ts in zip(first, last, strict=True)], pa.list_(pa.int64()))
-
-    blocks_of = F.arrow_udf(deal, "array<long>", F.ArrowUDFType.SCALAR_ITER)
-    visits_of = F.arrow_udf(visit, "array<long>", F.ArrowUDFType.SCALAR_ITER)
-    rows = known.select(F.explode(blocks_of("vec_id", "vector")).alias("block"), "vec_id", "vector")
-    queries = known.where(is_query)
-    asked = queries.select(F.explode(visits_of("vector")).alias("block"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.lit(math.inf).alias("limit"))
-    found = nearest_in_blocks(rows, asked, queries.count(), k, distances)
+            seen = np.hstack([np.maximum(first - ahead, 0), np.minimum(last + ahead, blocks - 1)])
+            yield pa.array(list(seen.astype(np.int32)), pa.list_(pa.int32()))
+
+    def on_curves(placed: DataFrame, *columns: Column) -> DataFrame:
+        return placed.select(F.explode(F.sequence(F.lit(0), F.lit(curves - 1))).alias("curve"), "places", *columns)
+
+    def in_blocks(frame: DataFrame, place: Column) -> DataFrame:
+        return frame.withColumn("block", (F.col("curve") * blocks + place).cast("long"))
+
+    # Of equal vectors only those with the smallest ids can be among the results.
+    rank = F.dense_rank().over(Window.partitionBy("vector").orderBy("vec_id"))
+    rows = known.withColumn("rank", rank).where(F.col("rank") <= k + 1)
+    rows = rows.withColumn("places", F.arrow_udf(place, "array<int>", F.ArrowUDFType.SCALAR_ITER)("vec_id", "vector"))
+    rows = in_blocks(on_curves(rows, F.col("vec_id"), F.col("vector")), F.get("places", "curve"))
+    asked = known.where(is_query).withColumn("places", F.arrow_udf(look, "array<int>", F.ArrowUDFType.SCALAR_ITER)("vector"))
+    asked = on_curves(asked, F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.lit(math.inf).alias("limit"))
+    near = F.sequence(F.get("places", "curve"), F.get("places", F.col("curve") + curves))
+    asked = in_blocks(asked.withColumn("near", F.explode(near)), F.col("near"))
+    found = nearest_in_blocks(rows, asked, k, distances, lambda block, places, seen: met_before(block // blocks, places, seen))
     return found.withColumnRenamed("badness", "score")

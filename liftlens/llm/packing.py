@@ -7,11 +7,14 @@ import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from liftlens.llm.frames import stored
+
 #: Permitted sequence lengths, in words; each document or piece also takes one place for its separator.
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Documents are packed in groups of about this many bytes of text, one task at a time.
@@ -20,6 +23,9 @@ GROUP_BYTES = 24_000_000
 #: one document stay apart. Ranges are made up of RANGE_CELLS cells each.
 LEAST_RANGES = 16
 RANGE_CELLS = 16
+#: Cells are summed in this many sections; up to BROADCAST_CELLS of them are copied to every task.
+SECTIONS = 4096
+BROADCAST_CELLS = 1_000_000
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -70,15 +76,25 @@ def best_fit(lengths: Sequence[int], capacities: Sequence[int], cost: Callable[[
 
 
 def _in_ranges(docs: DataFrame, ranges: int) -> DataFrame:
-    """Number consecutive ranges of ``_position`` with about equal bytes, as ``_bundle``."""
+    """Number consecutive ranges of ``_position`` with about equal bytes, as ``_bundle``.
+
+    Positions are cut into small cells. Their bytes are added up first within each of `SECTIONS` equal stretches of
+    positions and then over these, so that no task has to hold all cells.
+    """
     cells = ranges * RANGE_CELLS
+    section = F.floor(F.col("_cell") * SECTIONS / cells).alias("_section")
     placed = docs.withColumn("_cell", F.least(F.floor(F.col("_position") * cells), F.lit(cells - 1)).cast("long"))
-    sizes = placed.groupBy("_cell").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")).orderBy("_cell").collect()
-    total, before, bundles = sum(r["size"] for r in sizes), 0, []
-    for r in sizes:
-        bundles.append((r["_cell"], (2 * before + r["size"]) * ranges // (2 * total)))
-        before += r["size"]
-    return placed.join(F.broadcast(docs.sparkSession.createDataFrame(bundles, "_cell long, _bundle long")), "_cell")
+    sizes = placed.groupBy("_cell").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("size")).select("_cell", section, "size")
+    sizes = stored(sizes, "range-sizes")
+    sections = sizes.groupBy("_section").agg(F.sum("size").alias("whole")).orderBy("_section").collect()
+    starts = np.cumsum([0, *(r["whole"] for r in sections)]).tolist()
+    offsets = docs.sparkSession.createDataFrame([(r["_section"], s) for r, s in zip(sections, starts, strict=False)], "_section long, _start long")
+    earlier = Window.partitionBy("_section").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_start") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    numbered = sizes.join(F.broadcast(offsets), "_section").withColumn("_before", before)
+    middle = (F.col("_before") + F.col("size") / 2) / F.lit(float(max(1, starts[-1])))
+    bundles = numbered.select("_cell", F.floor(middle * ranges).cast("long").alias("_bundle"))
+    return placed.join(F.broadcast(bundles) if cells <= BROADCAST_CELLS else bundles, "_cell")
 
 
 def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES, cost: Callable[[int], float] = training_cost, order: str | None = None) -> DataFrame:

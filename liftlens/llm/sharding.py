@@ -12,9 +12,8 @@ from liftlens.llm.frames import running_totals, stored, word_count
 #: of its own. Both bound the number of items, whatever the number of documents.
 BUNDLES = 4096
 FINENESS = 256
-#: A group of more than 1 / (shards * PIECES) of any total is cut into that many pieces, each of ROWS_PER_PIECE or more.
+#: A group of more than 1 / (shards * PIECES) of any total is cut into pieces of about that size, or into single rows.
 PIECES = 32
-ROWS_PER_PIECE = 128
 #: By this share a shard may exceed its even part of a total.
 SLACK = 0.002
 MEASURES = ("_bytes", "_words", "_rows")
@@ -41,8 +40,9 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
 
     Needs ``doc_id`` and ``text``; other columns are carried along. Adds ``size`` (UTF-8 bytes plus 1), ``text_crc32``,
     ``shard`` (from 0) and ``slot`` (gapless from 0 within the shard). A group of equal texts stays in one shard unless
-    it is too large to balance; then it is cut by document into pieces that are placed on their own. Null texts are one
-    group of size 1 each, with a null checksum. Result columns replace columns of the same name.
+    it is too large to balance; then its rows are dealt out to pieces that are placed on their own. Null texts are one
+    group of size 1 each, with a null checksum. Repeated rows each take a slot; which of them takes which is arbitrary.
+    Result columns replace columns of the same name.
     """
     spark = documents.sparkSession
     rows = documents.drop("shard", "slot", "row_index").withColumns({
@@ -56,7 +56,7 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     totals = groups.agg(*(F.sum(m).alias(m) for m in MEASURES)).first()
     whole = [float(totals[m] or 0) or 1.0 for m in MEASURES]
     share = F.greatest(*(F.col(m) / w for m, w in zip(MEASURES, whole, strict=True)))
-    pieces = F.greatest(F.lit(1), F.least(F.ceil(share * shards * PIECES), F.floor(F.col("_rows") / ROWS_PER_PIECE)))
+    pieces = F.greatest(F.lit(1), F.least(F.ceil(share * shards * PIECES), F.col("_rows")))
     alone = share * shards * FINENESS > 1
     large = groups.where(alone).withColumn("_pieces", pieces.cast("int")).orderBy("_group").collect()
     bundles = groups.where(~alone).groupBy(F.pmod("_group", F.lit(BUNDLES)).alias("_item")).agg(*(F.sum(m).alias(m) for m in MEASURES))
@@ -73,7 +73,12 @@ def assign_shards(documents: DataFrame, shards: int = 8) -> DataFrame:
     # Both tables are bounded by BUNDLES and FINENESS.
     cut = F.broadcast(spark.createDataFrame(firsts, "_group long, _first long, _pieces int"))
     shard_of = F.broadcast(spark.createDataFrame(list(zip(map(int, keys), map(int, chosen), strict=True)), "_item long, shard int"))
-    item_of = F.coalesce(F.col("_first") + F.pmod("_hash", F.col("_pieces")), F.pmod("_group", F.lit(BUNDLES)))
-    dealt = rows.join(cut, "_group", "left").withColumn("_item", item_of).join(shard_of, "_item")
+    found = rows.join(cut, "_group", "left")
+    items = found.where("_pieces is null or _pieces = 1").withColumn("_item", F.coalesce("_first", F.pmod("_group", F.lit(BUNDLES))))
+    if any(r["_pieces"] > 1 for r in large):
+        # The rows of a cut group are dealt out in turn, so that its pieces are even however few rows it has.
+        dealt_out = running_totals(found.where("_pieces > 1"), "_group", F.col("_hash"), [])
+        items = items.unionByName(dealt_out.withColumn("_item", F.col("_first") + F.pmod("row_index", F.col("_pieces"))).drop("row_index"))
+    dealt = items.join(shard_of, "_item")
     numbered = running_totals(dealt, "shard", F.xxhash64("_hash", F.lit("slot")), [])
     return numbered.withColumnRenamed("row_index", "slot").drop("_group", "_hash", "_item", "_first", "_pieces")

@@ -94,6 +94,17 @@ def test_shards_are_balanced_gapless_and_keep_equal_texts_together(spark):
     assert all(len(h) == 1 for h in homes.values())
 
 
+def test_a_hot_text_leaves_shards_balanced(spark):
+    rows = [(i, " ".join(_words(i if i % 3 else 7, 12)), None, None, None) for i in range(1000)] + [(2000 + i, None, None, None, None) for i in range(3)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, SCHEMA), 8).collect()
+    sizes, slots = defaultdict(int), defaultdict(list)
+    for r in got:
+        sizes[r.shard] += r.size
+        slots[r.shard].append(r.slot)
+    assert len(got) == 1003 and len(sizes) == 8 and max(sizes.values()) < 1.02 * min(sizes.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
 def test_packing_is_an_exact_round_trip(documents):
     pieces, used = defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents).collect():
@@ -202,3 +213,19 @@ def test_repeated_lines_equal_brute_force(documents):
     assert {d: r.n_removed for d, r in got.items() if r.n_removed} == {d: n for d, n in want.items() if n}
     assert got[0].text == _rows()[0][1] and got[400].text is None
     assert got[502].text == "\n" + " ".join(_words(72, 12))
+
+
+def test_the_pipeline_keeps_unlabelled_texts_and_one_of_each_copy(spark, documents, tmp_path):
+    def packed(docs, name):
+        folder = tmp_path / name
+        docs.write.parquet(f"{folder}/documents.parquet")
+        rows = corpus_pipeline.run(spark, str(folder)).collect()
+        found = defaultdict(set)
+        for r in rows:
+            found[r.doc_id].add(r.text)
+        return found
+
+    labelled, unlabelled = packed(documents, "labelled"), packed(documents.withColumn("lang", F.lit(None).cast("string")), "unlabelled")
+    for found in (labelled, unlabelled):
+        assert sum(d in found for d in range(24)) >= 15  # Each document stands for itself; the mix may pass some over.
+        assert len(found.keys() & {5, *range(200, 205)}) <= 1 and len(found.keys() & {3, *range(100, 106)}) <= 1

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from liftlens.llm.chat import render_conversations
 from liftlens.llm.exact_search import highest_products
-from liftlens.llm.near_search import hilbert_keys, near_neighbours
+from liftlens.llm.near_search import Curves, hilbert_keys, met_before, near_neighbours
 
 QUERY = "vec_id % 20 = 0"
 ODD = [(5000, None), (5020, [0.0] * 8), (5040, [1.0, None] + [0.0] * 6), (5060, [float("nan")] * 8), (5080, []), (5100, [1.0])]
@@ -44,6 +45,27 @@ def test_near_neighbours_are_found(spark):
     assert hits >= 0.9 * 200 and {r.query_id for r in rows} == set(range(0, 400, 20))
 
 
+@pytest.mark.parametrize("count", [2, 11, 40, 95])
+def test_small_tables_give_every_query_all_its_results(spark, count):
+    points = np.random.default_rng(count).normal(size=(count, 6))
+    frame = spark.createDataFrame([(i, [float(x) for x in p]) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    for search in (near_neighbours, highest_products):
+        found = search(frame, F.expr("vec_id % 3 = 0")).groupBy("query_id").count().collect()
+        assert {r.query_id: r["count"] for r in found} == {i: min(10, count - 1) for i in range(0, count, 3)}
+
+
+def test_fewer_pairs_are_scored_than_there_are(spark):
+    points = np.random.default_rng(8).normal(size=(1500, 24))
+    places = np.array(Curves(points, 40).ranges(points))[0]
+    queries, scored = places[::50], 0
+    for query in queries:
+        seen = np.concatenate([np.maximum(query - 2, 0), np.minimum(query + 2, 39)])
+        for curve in range(places.shape[1]):
+            here = np.abs(places[:, curve] - query[curve]) <= 2
+            scored += int((here & ~met_before(curve, places, seen)).sum())
+    assert scored == int((np.abs(places[None] - queries[:, None]) <= 2).any(axis=2).sum()) < 0.9 * len(points) * len(queries)
+
+
 def test_highest_products_are_exact(spark):
     points, frame = _vectors(spark)
     whole = np.floor(points * 1024).astype(int)
