@@ -14,8 +14,14 @@ from liftlens.llm.packing import pack_documents
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those far from every language learned from the labelled ones."""
-    accepted = identify_language(docs.withColumn("_row", F.struct(*docs.columns)), fit_languages(docs)).where("accepted")
+    """Drop documents without letters and those far from every language learned from the labelled ones.
+
+    Where no document has both a text and a label there is nothing to compare with, and all of them stay.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    accepted = identify_language(docs.withColumn("_row", F.struct(*docs.columns)), model).where("accepted")
     return accepted.select("_row.*")
 
 
