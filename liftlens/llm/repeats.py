@@ -33,6 +33,13 @@ def _read(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(x.as_py() for x in column), kind)
 
 
+def _by_bucket(columns: dict[str, list[bytes]]) -> pa.RecordBatch:
+    """One row per bucket that has anything in it; each column lists the bytes of all buckets in order."""
+    filled = [i for i, row in enumerate(zip(*columns.values(), strict=True)) if any(row)]
+    arrays = [pa.array(filled, pa.int64()), *(pa.array([c[i] for i in filled], pa.binary()) for c in columns.values())]
+    return pa.RecordBatch.from_arrays(arrays, ["bucket", *columns])
+
+
 def _by_owner(owners: np.ndarray, hashes: np.ndarray) -> tuple[list[int], list[bytes]]:
     """One entry per document, with its hashes as bytes."""
     order = np.argsort(owners, kind="stable")
@@ -83,14 +90,13 @@ def _repeated_blocks(documents: DataFrame, block: int, buckets: int) -> DataFram
             probe_cuts = np.searchsorted(_bucket(probes, buckets), cuts)
             names = np.arange(buckets)
             low = np.uint64(0xFFFFFFFF)
-            columns = [
-                [_raw((hashes[a:b] & low).astype(np.uint32)) for a, b in zip(block_cuts, block_cuts[1:], strict=False)],
-                [_raw(owners[a:b]) for a, b in zip(block_cuts, block_cuts[1:], strict=False)],
-                [_raw((probes[a:b] & low).astype(np.uint32)) for a, b in zip(probe_cuts, probe_cuts[1:], strict=False)],
-                [_raw(x) if n == turn % buckets else b"" for n in names for x in here[:1]],
-                [_raw(x) if n == turn % buckets else b"" for n in names for x in here[1:]],
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "blocks", "owners", "probes", "settled", "settled_owners"])
+            yield _by_bucket({
+                "blocks": [_raw((hashes[a:b] & low).astype(np.uint32)) for a, b in zip(block_cuts, block_cuts[1:], strict=False)],
+                "owners": [_raw(owners[a:b]) for a, b in zip(block_cuts, block_cuts[1:], strict=False)],
+                "probes": [_raw((probes[a:b] & low).astype(np.uint32)) for a, b in zip(probe_cuts, probe_cuts[1:], strict=False)],
+                "settled": [_raw(here[0]) if n == turn % buckets else b"" for n in names],
+                "settled_owners": [_raw(here[1]) if n == turn % buckets else b"" for n in names],
+            })
 
     def match(table: pa.Table) -> pa.Table:
         upper = np.uint64(table["bucket"][0].as_py()) << _LOW
@@ -142,13 +148,12 @@ def _repeated_windows(candidates: DataFrame, window: int, block: int, buckets: i
             hashes, owners = hashes[starts], owners[starts]
             cuts = np.searchsorted(_bucket(hashes, buckets), np.arange(buckets + 1))
             names = np.arange(buckets)
-            columns = [
-                [_raw(hashes[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)],
-                [_raw(owners[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)],
-                [_raw(here[0]) if n == turn % buckets else b"" for n in names],
-                [_raw(here[1]) if n == turn % buckets else b"" for n in names],
-            ]
-            yield pa.RecordBatch.from_arrays([pa.array(names), *(pa.array(c, pa.binary()) for c in columns)], ["bucket", "hashes", "owners", "settled", "settled_owners"])
+            yield _by_bucket({
+                "hashes": [_raw(hashes[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)],
+                "owners": [_raw(owners[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)],
+                "settled": [_raw(here[0]) if n == turn % buckets else b"" for n in names],
+                "settled_owners": [_raw(here[1]) if n == turn % buckets else b"" for n in names],
+            })
 
     def compare(table: pa.Table) -> pa.Table:
         hashes, owners = _read(table["hashes"], np.uint64), _read(table["owners"], np.int64)
