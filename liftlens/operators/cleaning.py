@@ -54,10 +54,16 @@ def double_mark_rate(curated_marks: DataFrame) -> DataFrame:
     )
 
 
-def remove_double_marked(curated_marks: DataFrame, skew: SkewSettings | None = None) -> DataFrame:
-    """All rows of users who are not double-marked; rows of users without any mark stay."""
+def remove_double_marked(
+    curated_marks: DataFrame, skew: SkewSettings | None = None, rows: DataFrame | None = None
+) -> DataFrame:
+    """All rows of users who are not double-marked; rows of users without any mark stay.
+
+    Where only some rows or columns are wanted, give them as ``rows``: the join then carries nothing else, and their
+    filters reach the scan. Arms are judged from all of ``curated_marks`` in any case.
+    """
     doubles = double_marked_users(curated_marks).select(*USER)
-    return skew_safe_join(curated_marks, doubles, USER, "left_anti", skew)
+    return skew_safe_join(curated_marks if rows is None else rows, doubles, USER, "left_anti", skew)
 
 
 def log_removed(counts: dict) -> dict:

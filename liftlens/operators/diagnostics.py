@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from liftlens.config import MICROS_PER_EURO, SkewSettings
+from liftlens.config import MICROS_PER_EURO, SPEND_EVENT, TEST_LABEL, SkewSettings
 from liftlens.functions.hashing import user_key
 from liftlens.functions.timestamps import parsed_datetime, utc_date
 from liftlens.operators.ingest import is_mark, is_spend, marked_users, valid_user_id
@@ -171,6 +171,30 @@ def daily_ad_spend(clean_marks: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_audience_day(raw_marks: DataFrame, double_marked: DataFrame) -> DataFrame:
+    """Billed test-arm clicks and their cost per audience and export day: what the report counts, and what it leaves out.
+
+    Left out are clicks of invalid ids and of ``double_marked`` users; they may still be billed. Clicks are added up per
+    user first, so a placeholder id with many rows is one row per task and day.
+    """
+    clicks = raw_marks.where((F.col("event_type") == SPEND_EVENT) & (F.col("ab_test_group") == TEST_LABEL))
+    users = clicks.groupBy("audience", "export_date", "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("cost_eur"), F.lit(0)).alias("cost")
+    )
+    doubles = double_marked.select("user_id", F.lit(True).alias("double"))
+    counted = F.coalesce(valid_user_id(F.col("user_id")), F.lit(False)) & F.col("double").isNull()
+
+    def total(column: str, rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col(column))), F.lit(0))
+
+    return users.join(doubles, "user_id", "left").groupBy("audience", "export_date").agg(
+        total("n", counted).alias("clicks"),
+        (total("cost", counted) / F.lit(_MP)).alias("ad_spend"),
+        total("n", ~counted).alias("excluded_clicks"),
+        (total("cost", ~counted) / F.lit(_MP)).alias("excluded_spend"),
+    )
+
+
 def unmarked_spend(clean_marks: DataFrame, first_marks: DataFrame, skew: SkewSettings | None = None) -> DataFrame:
     """Test-arm spend split by whether the user was never marked, or clicked before or after the first mark."""
     clicks = clean_marks.where(is_spend() & F.col("is_test")).select("user_key", "user_id", "ts", "cost_eur")

@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from liftlens.config import MICROS_PER_EURO, ReportSettings
-from liftlens.operators import approx, assignment, cleaning, cohorts, corrections, diagnostics
+from liftlens.config import MARK_EVENT, MICROS_PER_EURO, SPEND_EVENT, ReportSettings
+from liftlens.operators import approx, assignment, cleaning, cohorts, corrections, diagnostics, erasure
 from liftlens.operators.dedup import expand_weighted, weighted_events
 from liftlens.operators.skew import skew_safe_join
 from liftlens.operators.ingest import (
@@ -27,8 +27,8 @@ from liftlens.operators.ingest import (
     revenue_events_of_marked_users,
     upgrade_legacy,
 )
-from liftlens.plans import certainty, layout
-from liftlens.plans.report import REPORT_COLUMNS, incrementality_report, segment_inputs
+from liftlens.plans import certainty, effects, layout
+from liftlens.plans.report import REPORT_COLUMNS, incrementality_report, segment_inputs, segment_sizes
 from liftlens.plans.run import RunSettings, run_report
 from liftlens.session import new_run_dir
 from liftlens.sources import curated, sinks
@@ -164,6 +164,19 @@ def apply_corrected_exports(spark: SparkSession, root: str) -> DataFrame:
     return corrections.apply_corrections(target, read_table(spark, root, "corrected_exports"), SETTINGS.revenue_event)
 
 
+def erase_users(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the users who asked for it from exports, old copies and assignment requests; one receipt per request."""
+    names = {
+        "mark_rows": "marks_and_spend",
+        "event_rows": "attributions",
+        "legacy_rows": "legacy_marks_and_spend",
+        "assignment_rows": "assignment_requests",
+    }
+    tables = {name: read_table(spark, root, name) for name in names.values()}
+    receipts = erasure.erase_users(tables, read_table(spark, root, "erasure_requests"), new_run_dir(spark, "erased"), SETTINGS.skew)
+    return receipts.select("request_id", "status", *(F.col(table).alias(name) for name, table in names.items()))
+
+
 def quarantine_invalid_rows(spark: SparkSession, root: str) -> DataFrame:
     """Rows that fail validation, with the reason, written to their own table."""
     rows = quarantine_marks_and_spend(raw_marks(spark, root)).unionByName(
@@ -189,6 +202,13 @@ def profile_inputs(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning and cohorts
 
 
+def _clean_rows(spark: SparkSession, root: str, events: list[str], columns: list[str]) -> DataFrame:
+    """Rows of some event types with some columns, without double-marked users."""
+    m = marks(spark, root)
+    rows = m.where(F.col("event_type").isin(*events)).select(*cleaning.USER, "event_type", *columns)
+    return cleaning.remove_double_marked(m, SETTINGS.skew, rows)
+
+
 def double_marked_users(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.double_marked_users(marks(spark, root)).select(
         "user_id", "marks", "test_marks", "control_marks", "first_ts"
@@ -218,8 +238,8 @@ def first_marks_by_campaign(spark: SparkSession, root: str) -> DataFrame:
 
 def _post_mark_conversions(spark: SparkSession, root: str) -> DataFrame:
     fm = cohorts.first_marks(clean_summary(spark, root)).select("user_key", "user_id", "mark_ts", "is_test")
-    p = purchases(spark, root).select("user_key", "user_id", "ts", "revenue_eur")
-    joined = skew_safe_join(p, fm, ["user_key", "user_id"], "inner", SETTINGS.skew)
+    bought = revenue_events(spark, root).select("user_key", "user_id", "ts", "revenue_eur")
+    joined = skew_safe_join(bought, fm, ["user_key", "user_id"], "inner", SETTINGS.skew)
     return joined.where(F.col("ts") > F.col("mark_ts"))
 
 
@@ -231,12 +251,16 @@ def _segment_inputs(spark: SparkSession, root: str) -> DataFrame:
     return segment_inputs(marks(spark, root), revenue_events(spark, root), groups(spark, root), SETTINGS)
 
 
+def _segment_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return segment_sizes(marks(spark, root), groups(spark, root))
+
+
 def segment_catalog(spark: SparkSession, root: str) -> DataFrame:
-    return _segment_inputs(spark, root).select("segment_kind", "segment", "hypotheses")
+    return _segment_sizes(spark, root).select("segment_kind", "segment", "hypotheses")
 
 
 def arm_sizes_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return _segment_inputs(spark, root).select("segment_kind", "segment", "test_size", "control_size")
+    return _segment_sizes(spark, root).select("segment_kind", "segment", "test_size", "control_size")
 
 
 def arm_outcomes_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -253,7 +277,7 @@ def arm_outcomes_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_spend_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return _segment_inputs(spark, root).select(
+    return _segment_sizes(spark, root).select(
         "segment_kind", "segment", (F.col("spend_micros") / F.lit(_MP)).alias("ad_spend")
     )
 
@@ -376,26 +400,54 @@ def revenue_reassignment_test(spark: SparkSession, root: str) -> DataFrame:
     return certainty.reassignment_test(marks(spark, root), revenue_events(spark, root), SETTINGS)
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a result that several steps need, and read it back."""
+    target = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(target)
+    return frame.sparkSession.read.schema(frame.schema).parquet(target)
+
+
 def report_layout(spark: SparkSession, root: str) -> DataFrame:
-    return layout.report_layout(report(spark, root))
+    return layout.report_layout(_stored(report(spark, root), "report"))
+
+
+def report_layout_by_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Every audience's own report side by side, also written as a CSV file with one column per audience."""
+    found = layout.layout_by_audience(_stored(report_by_audience(spark, root), "report_by_audience"))
+    columns = found.withColumnsRenamed({"audience": "segment", "audience_order": "segment_order"})
+    sinks.write_report_csv(columns, new_run_dir(spark, "report_csv"), f"{CUSTOMER}_audiences", *MARK_DAYS)
+    return found
+
+
+def effect_by_days_since_mark(spark: SparkSession, root: str) -> DataFrame:
+    """How the effect builds up in the days after the first mark, to decide how long to wait for purchases."""
+    last_day = raw_attributions(spark, root).agg(F.max("export_date")).first()[0] or ATTRIBUTION_DAYS[1]
+    return effects.effect_by_days(first_marks(spark, root), post_mark_conversions(spark, root), last_day)
+
+
+def plan_next_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """How many users and days each audience's next experiment needs, at a range of control shares."""
+    sizes = segment_inputs(marks(spark, root), revenue_events(spark, root), None, SETTINGS, ("total",), ["audience"])
+    return effects.next_experiment(sizes.select("audience", "test_size", "control_size", "control_converters"), raw_marks(spark, root))
 
 
 def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the transposed report as one CSV file and return its rows read back in long form."""
     target = new_run_dir(spark, "report_csv")
-    path = sinks.write_report_csv(layout.report_layout(report(spark, root)), target, CUSTOMER, *MARK_DAYS)
+    path = sinks.write_report_csv(report_layout(spark, root), target, CUSTOMER, *MARK_DAYS)
     return sinks.read_report_csv(spark, path)
 
 
 def dedup_impact(spark: SparkSession, root: str) -> DataFrame:
-    """Purchases kept and the headline figures under each duplicate rule."""
+    """Purchases kept and the headline figures under each duplicate rule; the exports are read once for all of them."""
     m = marks(spark, root)
-    p = purchases(spark, root)
+    summary = _stored(cohorts.user_campaign_summary(m), "user_campaigns")
+    p = _stored(purchases(spark, root), "purchases")
     parts = []
     for method in ("none", "window", "collapse"):
         w = weighted_events(p, method, SETTINGS.dedup_gap_seconds, SETTINGS.cutoff_epoch)
         kept = w.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).scalar()
-        rep = incrementality_report(m, p, None, SETTINGS, ("total",), weighted=w)
+        rep = incrementality_report(m, p, None, SETTINGS, ("total",), weighted=w, summary=summary)
         parts.append(
             rep.select(
                 F.lit(method).alias("method"),
@@ -446,7 +498,7 @@ def assignment_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observed_control_share(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew)
+    clean = _clean_rows(spark, root, [MARK_EVENT], ["audience", "ts", "is_test"])
     return assignment.observed_control_share(clean, _experiments(spark, root), AUDIT_DAY)
 
 
@@ -495,17 +547,23 @@ def conversion_lag_by_arm(spark: SparkSession, root: str) -> DataFrame:
 
 def pre_mark_revenue(spark: SparkSession, root: str) -> DataFrame:
     fm = cohorts.first_marks(clean_summary(spark, root))
-    return diagnostics.pre_mark_revenue(fm, purchases(spark, root), SETTINGS.skew)
+    return diagnostics.pre_mark_revenue(fm, revenue_events(spark, root), SETTINGS.skew)
 
 
 def daily_ad_spend(spark: SparkSession, root: str) -> DataFrame:
-    return diagnostics.daily_ad_spend(cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew))
+    return diagnostics.daily_ad_spend(
+        _clean_rows(spark, root, [SPEND_EVENT], ["is_test", "campaign_id", "ts", "cost_eur"])
+    )
+
+
+def spend_by_audience_day(spark: SparkSession, root: str) -> DataFrame:
+    """The report's ad spend against billing, per audience and export day."""
+    return diagnostics.spend_by_audience_day(raw_marks(spark, root), cleaning.double_marked_users(marks(spark, root)))
 
 
 def unmarked_spend(spark: SparkSession, root: str) -> DataFrame:
-    m = marks(spark, root)
-    clean = cleaning.remove_double_marked(m, SETTINGS.skew)
-    fm = cohorts.first_marks(cohorts.clean_user_campaigns(cohorts.user_campaign_summary(m)))
+    clean = _clean_rows(spark, root, [SPEND_EVENT], ["is_test", "ts", "cost_eur"])
+    fm = cohorts.first_marks(clean_summary(spark, root))
     return diagnostics.unmarked_spend(clean, fm, SETTINGS.skew)
 
 
@@ -514,12 +572,12 @@ def purchase_match_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audience_overlap_users(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew)
+    clean = _clean_rows(spark, root, [MARK_EVENT], ["audience", "is_test"])
     return diagnostics.overlap_pairs(clean, "audience")
 
 
 def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
-    clean = cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew)
+    clean = _clean_rows(spark, root, [MARK_EVENT], ["campaign_id", "is_test"])
     return diagnostics.overlap_pairs(clean, "campaign_id", with_arm=True).withColumnRenamed(
         "campaign_id_a", "campaign_a"
     ).withColumnRenamed("campaign_id_b", "campaign_b")
@@ -546,7 +604,7 @@ def cumulative_daily_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_reach(spark: SparkSession, root: str) -> DataFrame:
-    return approx.daily_reach(cleaning.remove_double_marked(marks(spark, root), SETTINGS.skew))
+    return approx.daily_reach(_clean_rows(spark, root, [MARK_EVENT, "impression"], ["campaign_id", "ts", "is_test"]))
 
 
 def approx_arm_counts_by_campaign(spark: SparkSession, root: str) -> DataFrame:

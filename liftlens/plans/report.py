@@ -115,6 +115,21 @@ def segment_outcomes(
     )
 
 
+def segment_sizes(
+    curated_marks: DataFrame, groups: DataFrame | None = None, kinds: tuple[str, ...] = KINDS
+) -> DataFrame:
+    """Per segment: hypotheses, arm sizes and spend (in micros), from marks and spend alone."""
+    clean = cohorts.clean_user_campaigns(cohorts.user_campaign_summary(curated_marks))
+    users = cohorts.segment_users(cohorts.expand_segments(clean, groups, campaigns="campaign" in kinds))
+    test, control = arm_conditions()
+    sizes = users.groupBy(*SEGMENT).agg(
+        F.count_if(test).alias("test_size"), F.count_if(control).alias("control_size"), F.sum("spend").alias("spend_micros")
+    )
+    zero = F.lit(0).cast("long")
+    filled = [F.coalesce(F.col(c), zero).alias(c) for c in ("test_size", "control_size", "spend_micros")]
+    return with_catalog(sizes, groups, kinds).select(*SEGMENT, "hypotheses", *filled)
+
+
 def arm_conditions() -> tuple[Column, Column]:
     """Whether a row of ``segment_outcomes`` is a test user, and whether it is a control user."""
     marked = F.col("first_mark").isNotNull()

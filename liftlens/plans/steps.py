@@ -65,10 +65,10 @@ def mark_events(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_campaigns(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned marks and spend of the campaigns each named group lists, tagged with the group."""
-    clean = cleaning.remove_double_marked(jobs.marks(spark, root), jobs.SETTINGS.skew)
+    marks = jobs.marks(spark, root)
     groups = jobs.groups(spark, root).select("segment", "campaign_id").distinct()
-    joined = clean.join(checked_broadcast(groups, groups, cohorts.MAX_BROADCAST_GROUP_ROWS), "campaign_id")
-    return joined.select(
+    joined = marks.join(checked_broadcast(groups, groups, cohorts.MAX_BROADCAST_GROUP_ROWS), "campaign_id")
+    return cleaning.remove_double_marked(marks, jobs.SETTINGS.skew, joined).select(
         "campaign_id", "ts", "user_id", "user_key", "is_test", "cost_eur", "event_type", "audience", "export_date", "segment"
     )
 

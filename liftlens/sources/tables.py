@@ -75,6 +75,14 @@ CAMPAIGN_GROUPS = T.StructType(
     ]
 )
 
+ERASURE_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 #: Export files delivered again, as lines of text with their file's header.
 CORRECTED_EXPORTS = T.StructType(
     [
@@ -123,6 +131,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "assignment_requests": ASSIGNMENT_REQUESTS,
     "campaign_groups": CAMPAIGN_GROUPS,
     "corrected_exports": CORRECTED_EXPORTS,
+    "erasure_requests": ERASURE_REQUESTS,
 }
 
 

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["marks_and_spend", "attributions", "legacy_marks_and_spend", "experiments", "assignment_requests", "campaign_groups"]
+TABLES = ["marks_and_spend", "attributions", "legacy_marks_and_spend", "experiments", "assignment_requests", "campaign_groups", "erasure_requests"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

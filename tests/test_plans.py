@@ -49,3 +49,19 @@ def test_filters_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(ab_test_group, [control,test])" in plan
     assert "EqualTo(partner_event,purchase)" in plan
     assert "event_value" not in plan
+
+
+def test_segment_queries_read_no_purchases(spark, data_dir):
+    for name in ("segment_catalog", "arm_sizes_by_segment", "ad_spend_by_segment"):
+        assert "attributions" not in _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+
+
+def test_filters_come_before_the_removal_of_double_marked_users(spark, data_dir):
+    plan = _plan(jobs.daily_ad_spend(spark, f"{data_dir}/sf0.001"))
+    assert re.search(r"Filter .*event_type#\d+ = buying_conversion", plan)
+    assert not re.search(r"ReadSchema: \S*audience", plan)
+
+
+def test_duplicate_rules_share_one_reading_of_the_exports(spark, data_dir):
+    plan = _plan(jobs.dedup_impact(spark, f"{data_dir}/sf0.001"))
+    assert "attributions.parquet" not in plan and "marks_and_spend.parquet" not in plan
