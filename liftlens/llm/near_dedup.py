@@ -28,7 +28,7 @@ BITS = 2
 #: pairs than the bands do.
 MARGIN = 0.25
 #: Documents that share a band are compared in blocks of about this many shingles.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 _random = np.random.default_rng(11)
 _TIMES = (_random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) << np.uint32(1)) | np.uint32(1)
@@ -89,6 +89,15 @@ def estimates(packed: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
+def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The hashes of each row, read from the column's own memory."""
+    rows = column.combine_chunks()
+    _, offsets, data = rows.buffers()
+    ends = np.frombuffer(offsets, np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    values = np.frombuffer(data, np.uint8)
+    return [values[a:b].view(np.uint64) for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def _links(rows: DataFrame, asked: DataFrame) -> DataFrame:
     """Links between documents of different groups, as ``a`` and ``b``: one for every two groups that a block joins.
 
@@ -108,10 +117,9 @@ def _links(rows: DataFrame, asked: DataFrame) -> DataFrame:
         if block.num_rows and questions.num_rows:
             nodes, groups = block["node"].to_numpy(), block["joined"].to_numpy().copy()
             packed = np.frombuffer(b"".join(x.as_py() for x in block["packed"]), np.uint64).reshape(len(nodes), -1)
-            sets = [np.frombuffer(x.as_py(), np.uint64) for x in block["hashes"]]
+            sets = _sets(block["hashes"])
             lengths = np.array([len(x) for x in sets])
-            for node, group, low, raw in zip(*(questions[f].to_pylist() for f in fields), strict=True):
-                own = np.frombuffer(raw, np.uint64)
+            for node, group, low, own in zip(*(questions[f].to_pylist() for f in fields[:3]), _sets(questions["hashes"]), strict=True):
                 fits = 100 * np.minimum(lengths, len(own)) >= PERCENT * np.maximum(lengths, len(own))
                 near = np.flatnonzero(fits & (groups != group) & (nodes != node))
                 near = near[estimates(np.frombuffer(low, np.uint64), packed[near]) >= PERCENT / 100 - MARGIN]

@@ -18,7 +18,7 @@ from liftlens.llm.frames import stored
 #: Permitted sequence lengths, in words; each document or piece also takes one place for its separator.
 CAPACITIES = (512, 1024, 2048, 4096)
 #: Documents are packed in groups of about this many bytes of text, one task at a time.
-GROUP_BYTES = 24_000_000
+GROUP_BYTES = 8_000_000
 #: Ordered documents are packed in at least this many ranges, so that small tables keep their order too, and passes of
 #: one document stay apart. Ranges are made up of RANGE_CELLS cells each.
 LEAST_RANGES = 16
