@@ -12,13 +12,13 @@ from liftlens.sources.tables import ASSIGNMENT_REQUESTS, EXPERIMENTS
 
 # Made-up experiments and requests for the tests.
 EXPERIMENTS_ROWS = [
-    ("dated", "aud", 0.2, dt.date(2020, 10, 25), None),
+    ("dated", "aud", 0.2, dt.date(2021, 5, 17), None),
     ("salted", "aud", 0.2, None, 42),
-    ("both", "aud", 0.2, dt.date(2020, 10, 25), 42),
+    ("both", "aud", 0.2, dt.date(2021, 5, 17), 42),
     ("neither", "aud", 0.2, None, None),
     ("too_big", "aud", 1.5, None, 7),
 ]
-IDS = ["a6171e63-0d24-4323-86e0-2d1367dd133a", "A6171E63-0D24-4323-86E0-2D1367DD133A", "00000000-0000-0000-0000-000000000000"]
+IDS = ["3b9d2f4e-71c8-4a05-9e6b-c4f08d17a2e9", "3B9D2F4E-71C8-4A05-9E6B-C4F08D17A2E9", "00000000-0000-0000-0000-000000000000"]
 
 
 def _tables(spark):
@@ -33,7 +33,7 @@ def test_salts(spark):
     _, exps = _tables(spark)
     got = {r.experiment: (r.valid, r.salt_used) for r in assignment.experiment_salts(exps).collect()}
     assert got == {
-        "dated": (True, 1603584000000000000),
+        "dated": (True, 1621209600000000000),
         "salted": (True, 42),
         "both": (False, None),
         "neither": (False, None),
@@ -44,10 +44,10 @@ def test_salts(spark):
 def test_arms_and_quarantine(spark):
     reqs, exps = _tables(spark)
     arms = {(r.experiment, r.user_id): (r.arm, r.score) for r in assignment.assign_arms(reqs, exps).collect()}
-    assert arms[("dated", IDS[0])] == ("test", 0.9168663008410638)
-    assert arms[("salted", IDS[0])] == ("control", 0.05899236562172704)
-    assert arms[("dated", IDS[1])] == ("control", 0.055438987923655425)
-    assert arms[("dated", IDS[2])][0] == "test"
+    assert arms[("dated", IDS[0])] == ("test", 0.6260941172079403)
+    assert arms[("salted", IDS[0])] == ("test", 0.7094525943299412)
+    assert arms[("dated", IDS[1])] == ("control", 0.06192802848804929)
+    assert arms[("dated", IDS[2])][0] == "control"
     assert len(arms) == 6
     reasons = {r.request_id: r.reason for r in assignment.unassignable_requests(reqs, exps).collect()}
     assert reasons[999] == "null user_id"

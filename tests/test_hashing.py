@@ -15,10 +15,10 @@ from liftlens.functions.hashing import user_key, with_assignment_hash, with_assi
 
 def test_known_values(spark):
     rows = [
-        ("a6171e63-0d24-4323-86e0-2d1367dd133a", 1603584000000000000, 3937910776, -5521281347720205022),
-        ("a6171e63-0d24-4323-86e0-2d1367dd133a", 42, 253370281, -5521281347720205022),
-        ("A6171E63-0D24-4323-86E0-2D1367DD133A", 1603584000000000000, 238108640, -6245608607839107061),
-        ("00000000-0000-0000-0000-000000000000", 1603584000000000000, 1652093890, -319072994553078839),
+        ("3b9d2f4e-71c8-4a05-9e6b-c4f08d17a2e9", 1621209600000000000, 2689053757, 3471555650471446597),
+        ("3b9d2f4e-71c8-4a05-9e6b-c4f08d17a2e9", 42, 3047075690, 3471555650471446597),
+        ("3B9D2F4E-71C8-4A05-9E6B-C4F08D17A2E9", 1621209600000000000, 265978857, -6218471087759984032),
+        ("00000000-0000-0000-0000-000000000000", 1621209600000000000, 313220641, -319072994553078839),
         ("5d0c7e21-93ab-4f6e-b8d2-0a4f1c9e7b35", 1708905600000000000, 115624584, -700150380160967365),
     ]
     df = spark.createDataFrame([(u, s) for u, s, _, _ in rows], "user_id string, salt long")
@@ -26,7 +26,7 @@ def test_known_values(spark):
     got = [(r.user_id, r.salt, r.h, r.k) for r in out.collect()]
     assert sorted(got) == sorted(rows)
     score = with_assignment_score(df, "user_id", "salt").where(F.col("salt") == 42).first().score
-    assert score == 0.05899236562172704
+    assert score == 0.7094525943299412
 
 
 def test_random_ids_match_the_packages(spark):
