@@ -103,7 +103,8 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
     Needs ``doc_id`` and ``text``. Documents too long for the largest sequence are cut into pieces. Returns one row per
     piece: ``sequence`` (id), ``capacity``, ``offset`` (its first place in the sequence), ``doc_id``, ``piece`` (from
     0), ``n_words`` and ``text``. A piece takes its words and one separator. Null and empty texts take only a
-    separator. Documents are grouped by hash, and each group is packed on its own, so a lost task is simply repeated.
+    separator. Repeated rows are packed as often as they occur. Documents are dealt to groups of about equal size, and
+    each group is packed on its own, longest first with ties by ``doc_id``, so a lost task is simply repeated.
 
     ``order`` names a column with each row's training position, from 0 to 1 (null counts as 1). Groups are then
     consecutive ranges of it with about equal bytes, and sequences are numbered from range to range: read by
@@ -130,7 +131,8 @@ def pack_documents(documents: DataFrame, capacities: Sequence[int] = CAPACITIES,
     doc_type = documents.schema["doc_id"].dataType.simpleString()
     schema = pa.schema([("sequence", pa.int64()), ("capacity", pa.int32()), ("offset", pa.int32()), ("doc_id", to_arrow_type(documents.schema["doc_id"].dataType)), ("piece", pa.int32()), ("n_words", pa.int32()), ("text", pa.string())])
     if order is None:
-        bundled = docs.withColumn("_bundle", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+        # A row's place in the input spreads the copies of a repeated row; a repeated task reads the same rows in the same places.
+        bundled = docs.withColumn("_bundle", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
     else:
         bundled = _in_ranges(docs, max(groups, LEAST_RANGES))
     bundled = bundled.select("doc_id", "text", "_bundle")
