@@ -27,7 +27,7 @@ from liftlens.operators.ingest import (
     revenue_events_of_marked_users,
     upgrade_legacy,
 )
-from liftlens.plans import certainty, effects, layout
+from liftlens.plans import certainty, effects, layout, users
 from liftlens.plans.report import REPORT_COLUMNS, incrementality_report, segment_inputs, segment_sizes
 from liftlens.plans.run import RunSettings, run_report
 from liftlens.session import new_run_dir
@@ -425,6 +425,16 @@ def effect_by_days_since_mark(spark: SparkSession, root: str) -> DataFrame:
     return effects.effect_by_days(first_marks(spark, root), post_mark_conversions(spark, root), last_day)
 
 
+def effect_on_reached_users(spark: SparkSession, root: str) -> DataFrame:
+    """The effect per user the ads really reached, for every report segment."""
+    return users.effect_on_reached_users(marks(spark, root), revenue_events(spark, root), groups(spark, root), SETTINGS)
+
+
+def user_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's first mark, removal and counted purchases, behind the total report and each audience's."""
+    return users.user_timeline(marks(spark, root), revenue_events(spark, root), SETTINGS.skew)
+
+
 def plan_next_experiment(spark: SparkSession, root: str) -> DataFrame:
     """How many users and days each audience's next experiment needs, at a range of control shares."""
     sizes = segment_inputs(marks(spark, root), revenue_events(spark, root), None, SETTINGS, ("total",), ["audience"])

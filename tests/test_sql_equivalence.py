@@ -7,7 +7,7 @@ import pytest
 from liftlens.operators import assignment_sql as asql
 from liftlens.operators import diagnostics_sql as dsql
 from liftlens.operators import ingest_sql as isql
-from liftlens.plans import effects_sql, jobs, report_sql, steps
+from liftlens.plans import effects_sql, jobs, report_sql, steps, users_sql
 
 from .compare import duckdb_over, same_rows
 
@@ -26,6 +26,8 @@ CASES = {
     "report_layout_by_audience": (jobs.report_layout_by_audience, effects_sql.REPORT_LAYOUT_BY_AUDIENCE_SQL),
     "effect_by_days_since_mark": (jobs.effect_by_days_since_mark, effects_sql.EFFECT_BY_DAYS_SINCE_MARK_SQL),
     "plan_next_experiment": (jobs.plan_next_experiment, effects_sql.PLAN_NEXT_EXPERIMENT_SQL),
+    "effect_on_reached_users": (jobs.effect_on_reached_users, users_sql.EFFECT_ON_REACHED_USERS_SQL),
+    "user_timeline": (jobs.user_timeline, users_sql.USER_TIMELINE_SQL),
     "erase_users": (jobs.erase_users, effects_sql.ERASE_USERS_SQL),
     "segment_catalog": (jobs.segment_catalog, report_sql.SEGMENT_CATALOG_SQL),
     "arm_sizes_by_segment": (jobs.arm_sizes_by_segment, report_sql.ARM_SIZES_BY_SEGMENT_SQL),
