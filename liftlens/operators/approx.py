@@ -40,18 +40,18 @@ def daily_reach(clean_marks: DataFrame, lg_entries: int = REACH_LG_ENTRIES) -> D
 def arm_counts_by_campaign(
     curated_marks: DataFrame, events: DataFrame, skew: SkewSettings | None = None, lg_entries: int = ARM_COUNT_LG_ENTRIES
 ) -> DataFrame:
-    """Estimated arm sizes and converters per campaign segment.
+    """Arm sizes and estimated converters per campaign segment.
 
-    A cleaned user is marked in one arm only, so a campaign's arm sizes are the distinct users with a mark of that arm
-    there; they are estimated straight from the mark rows, with no first-mark computation. Converters are estimated
-    over the users of post-mark purchases within each campaign.
+    A cleaned user is marked in one arm only, so a campaign's arm sizes are its users with a mark of that arm. The summary
+    has one row for each of them, so these are counted exactly. Converters are estimated over the users of post-mark
+    purchases within each campaign, which repeat with every purchase.
     """
     summary = cohorts.clean_user_campaigns(cohorts.user_campaign_summary(curated_marks))
     campaigns = summary.where(F.col("campaign_id").isNotNull())
     firsts = cohorts.first_marks_by_campaign(summary)
     sizes = campaigns.groupBy("campaign_id").agg(
-        _distinct_estimate(F.when(F.col("test_marked"), F.col("user_id")), lg_entries).alias("test_size"),
-        _distinct_estimate(F.when(F.col("control_marked"), F.col("user_id")), lg_entries).alias("control_size"),
+        F.count_if("test_marked").cast("double").alias("test_size"),
+        F.count_if("control_marked").cast("double").alias("control_size"),
     )
     purchases = events.select("user_key", "user_id", "ts")
     joined = cohorts.skew_safe_join(purchases, firsts, ["user_key", "user_id"], "inner", skew).where(
