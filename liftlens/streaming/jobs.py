@@ -14,6 +14,8 @@ merge of all partials, and late rows simply add their partials whenever they arr
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from liftlens.operators.ingest import (
     curate_marks_and_spend,
     curate_revenue_events,
     is_mark,
+    marked_users,
 )
 from liftlens.operators.skew import skew_safe_join
 from liftlens.plans.cumulative import cumulative_from_partials, daily_partials, merge_partials
@@ -85,6 +88,21 @@ def _versioned_writer(table: str):
     return write
 
 
+def _keep_summaries(
+    rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, available_now: bool
+) -> StreamingQuery:
+    """Store ``summarise(rows)`` of each micro-batch in ``table``, for a reader that merges them.
+
+    A micro-batch costs what its own rows cost: no per-user state is opened, updated and committed in every shuffle
+    partition each time a file lands.
+    """
+    write = _versioned_writer(table)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(summarise(batch), batch_id)
+    )
+    return _run(writer, available_now)
+
+
 # ---------------------------------------------------------------- curation
 
 
@@ -114,7 +132,7 @@ def curate_attributions_stream(
     available_now: bool = True,
     files_per_trigger: int = 1,
 ) -> list[StreamingQuery]:
-    """Two streams: typed revenue events of any user, and the distinct marked users seen so far.
+    """Two streams: typed revenue events of any user, and the distinct marked users of each micro-batch.
 
     A purchase may arrive before its user's first mark; keeping both sides lets ``curated_attributions`` match them
     whatever the order of arrival.
@@ -129,18 +147,9 @@ def curate_attributions_stream(
         .outputMode("append"),
         available_now,
     )
-    marked = (
-        curate_marks_and_spend(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger))
-        .where(is_mark())
-        .select(*USER)
-        .dropDuplicates(USER)
-    )
-    q_marked = _run(
-        marked.writeStream.format("parquet")
-        .option("path", f"{state}/marked_users")
-        .option("checkpointLocation", f"{checkpoint}/marked_users")
-        .outputMode("append"),
-        available_now,
+    marks = curate_marks_and_spend(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger))
+    q_marked = _keep_summaries(
+        marks, marked_users, f"{state}/marked_users", f"{checkpoint}/marked_users", available_now
     )
     return [q_events, q_marked]
 
@@ -148,7 +157,8 @@ def curate_attributions_stream(
 def curated_attributions(spark: SparkSession, state: str) -> DataFrame:
     """The current revenue events of marked users."""
     events = read_curated(spark, f"{state}/events", "attributions")
-    marked = spark.read.schema("user_key long, user_id string").parquet(f"{state}/marked_users").distinct()
+    marked = spark.read.schema("user_key long, user_id string").parquet(f"{state}/marked_users")
+    marked = marked.select(*USER).distinct()
     return skew_safe_join(events, marked, USER, "left_semi").select(*CURATED_EVENT_COLUMNS)
 
 
@@ -159,46 +169,48 @@ def curated_marks(spark: SparkSession, sink: str) -> DataFrame:
 # ---------------------------------------------------------------- double marks and enrolments
 
 
-def double_marks_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1
-) -> StreamingQuery:
-    """Per-user mark counts by arm, updated as marks arrive; each micro-batch stores the users it changed."""
-    marks = curate_marks_and_spend(export_stream(spark, landing, MARKS_AND_SPEND, files_per_trigger)).where(is_mark())
-    counts = marks.groupBy(*USER).agg(
+def mark_counts(marks: DataFrame) -> DataFrame:
+    """Per user: marks, marks in each arm and the earliest mark's time."""
+    return marks.groupBy(*USER).agg(
         F.count(F.lit(1)).alias("marks"),
         F.count_if(F.col("is_test")).alias("test_marks"),
         F.count_if(~F.col("is_test")).alias("control_marks"),
         F.min("ts").alias("first_ts"),
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_writer(table))
-    )
-    return _run(writer, available_now)
+
+
+def double_marks_stream(
+    spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1
+) -> StreamingQuery:
+    """Per-user mark counts by arm of each micro-batch, for ``double_marked_users`` to add up."""
+    marks = curate_marks_and_spend(export_stream(spark, landing, MARKS_AND_SPEND, files_per_trigger)).where(is_mark())
+    return _keep_summaries(marks, mark_counts, table, checkpoint, available_now)
 
 
 def double_marked_users(spark: SparkSession, table: str) -> DataFrame:
-    """Users whose latest counts hold both arms."""
-    updates = spark.read.parquet(table)
-    latest = updates.groupBy(*USER).agg(
-        F.max_by(F.struct("marks", "test_marks", "control_marks", "first_ts"), F.col("batch_id")).alias("c")
+    """Users whose marks so far hold both arms."""
+    counts = spark.read.parquet(table).groupBy(*USER).agg(
+        F.sum("marks").alias("marks"),
+        F.sum("test_marks").alias("test_marks"),
+        F.sum("control_marks").alias("control_marks"),
+        F.min("first_ts").alias("first_ts"),
     )
-    return latest.select("user_id", "c.*").where((F.col("test_marks") > 0) & (F.col("control_marks") > 0))
+    return counts.drop("user_key").where((F.col("test_marks") > 0) & (F.col("control_marks") > 0))
+
+
+def earliest_marks(marks: DataFrame) -> DataFrame:
+    """Each user's earliest mark, test first on a tie."""
+    code = cohorts.mark_code(F.col("ts"), F.col("is_test"))
+    return marks.groupBy(*USER).agg(F.min(code).alias("first_mark"))
 
 
 def enrolment_stream(
     spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_trigger: int = 1
 ) -> StreamingQuery:
-    """Each user's earliest mark (test first on a tie), updated as marks arrive, late ones included."""
+    """Each user's earliest mark within each micro-batch; ``daily_new_marks`` takes the earliest of all, late ones
+    included."""
     marks = curate_marks_and_spend(export_stream(spark, landing, MARKS_AND_SPEND, files_per_trigger)).where(is_mark())
-    first = marks.groupBy(*USER).agg(F.min(cohorts.mark_code(F.col("ts"), F.col("is_test"))).alias("first_mark"))
-    writer = (
-        first.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_versioned_writer(table))
-    )
-    return _run(writer, available_now)
+    return _keep_summaries(marks, earliest_marks, table, checkpoint, available_now)
 
 
 def daily_new_marks(spark: SparkSession, table: str) -> DataFrame:
