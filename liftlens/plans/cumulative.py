@@ -48,7 +48,7 @@ def _delta_struct(day, **values):
 def daily_partials(curated_marks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Mergeable per-export-day summaries: marks and spend per (user, export day), purchases per (user, second, day).
 
-    Summaries of the same key from different runs merge with ``merge_partials``, so they can be kept incrementally.
+    Summaries of different runs can be kept side by side: ``cumulative_from_partials`` merges those of the same key.
     """
     mark_days = curated_marks.groupBy(*USER, "export_date").agg(
         F.bool_or(is_mark() & F.col("is_test")).alias("test_marked"),
@@ -62,20 +62,6 @@ def daily_partials(curated_marks: DataFrame, events: DataFrame) -> tuple[DataFra
     return mark_days, purchase_days
 
 
-def merge_partials(mark_days: DataFrame, purchase_days: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Combine partial summaries that share a key."""
-    marks = mark_days.groupBy(*USER, "export_date").agg(
-        F.bool_or("test_marked").alias("test_marked"),
-        F.bool_or("control_marked").alias("control_marked"),
-        F.min("step_ts").alias("step_ts"),
-        F.sum("cost").alias("cost"),
-    )
-    purchases = purchase_days.groupBy(*USER, "ts", "export_date").agg(
-        F.sum("n").alias("n"), F.sum("revenue").alias("revenue")
-    )
-    return marks, purchases
-
-
 def cumulative_report(
     curated_marks: DataFrame,
     events: DataFrame,
@@ -97,11 +83,15 @@ def cumulative_from_partials(
     alpha: float = 0.05,
     skew: SkewSettings | None = None,
 ) -> DataFrame:
-    """The cumulative report from merged per-export-day summaries (see ``daily_partials``).
+    """The cumulative report from per-export-day summaries (see ``daily_partials``).
+
+    A key may have several summaries, from runs told apart by a further column such as ``batch_id``.
 
     ``first_day`` and ``last_day`` may be dates or date columns, such as scalar subqueries.
     """
-    users = mark_days.groupBy(*USER).agg(
+    # Ids are never NULL here. Saying so gives every use of ``users`` the same plan, so that their shuffle is shared.
+    known = mark_days.where(F.col("user_key").isNotNull() & F.col("user_id").isNotNull())
+    users = known.groupBy(*USER).agg(
         F.min(F.when(F.col("test_marked"), F.col("export_date"))).alias("first_test_day"),
         F.min(F.when(F.col("control_marked"), F.col("export_date"))).alias("first_control_day"),
     ).where(F.col("first_test_day").isNotNull() | F.col("first_control_day").isNotNull())
@@ -121,10 +111,9 @@ def cumulative_from_partials(
     removal = F.col("removal_day")
     # Earliest mark time exported on each day, per user: a purchase counts from the first such day before it.
     steps = mark_days.where(F.col("step_ts").isNotNull()).select(*USER, F.col("export_date").alias("step_day"), "step_ts")
-    matched = skew_safe_join(
-        purchase_days.withColumnRenamed("export_date", "bought_day"), steps, USER, "inner", skew
-    ).where(F.col("step_ts") < F.col("ts"))
-    per_purchase = matched.groupBy(*USER, "ts", "bought_day", "n", "revenue").agg(F.min("step_day").alias("step_day"))
+    purchases = purchase_days.withColumnRenamed("export_date", "bought_day")
+    matched = skew_safe_join(purchases, steps, USER, "inner", skew).where(F.col("step_ts") < F.col("ts"))
+    per_purchase = matched.groupBy(*purchases.columns).agg(F.min("step_day").alias("step_day"))
     starts = per_purchase.select(*USER, "n", "revenue", F.greatest("bought_day", "step_day").alias("start_day"))
     # Per user: purchases that ever count, summed by their start day, and the earliest start (the converter day).
     counted = skew_safe_join(starts, users, USER, "inner", skew).where(

@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from liftlens.config import ReportSettings
 from liftlens.functions.timestamps import utc_date
@@ -33,7 +33,7 @@ from liftlens.operators.ingest import (
     marked_users,
 )
 from liftlens.operators.skew import skew_safe_join
-from liftlens.plans.cumulative import cumulative_from_partials, daily_partials, merge_partials
+from liftlens.plans.cumulative import cumulative_from_partials, daily_partials
 from liftlens.sources.curated import PARTITIONS, read_curated
 from liftlens.sources.tables import ATTRIBUTIONS, CURATED_MARKS_AND_SPEND, MARKS_AND_SPEND
 
@@ -253,50 +253,22 @@ def _envelope(df: DataFrame, source: str) -> DataFrame:
     return df.select(*cols)
 
 
-def _previous_version(spark: SparkSession, table: str, batch_id: int) -> int | None:
-    """The newest ``batch_id`` partition of ``table`` older than ``batch_id`` (a folder listing, no data read)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
-            value = int(name.split("=", 1)[1])
-            if value < batch_id:
-                ids.append(value)
-    return max(ids) if ids else None
-
-
-def _merged_version(spark: SparkSession, state: str, name: str, partial: DataFrame, batch_id: int) -> DataFrame:
-    """The previous merged version of a state table plus this micro-batch's partials, merged and stored as version
-    ``batch_id``. A replayed micro-batch reads the same previous version and rewrites the same new one."""
-    table = f"{state}/{name}"
-    previous = _previous_version(spark, table, batch_id)
-    rows = partial
-    if previous is not None:
-        rows = spark.read.parquet(f"{table}/batch_id={previous}").unionByName(partial)
-    return rows
+def _add_version(table: str, partials: DataFrame, batch_id: int) -> DataFrame:
+    """Store this micro-batch's partials beside those of earlier ones; return all of them, unmerged."""
+    _versioned_writer(table)(partials, batch_id)
+    schema = StructType([*partials.schema, StructField("batch_id", LongType())])
+    return partials.sparkSession.read.schema(schema).parquet(table).where(F.col("batch_id") <= batch_id)
 
 
 def _report_updater(state: str, settings: ReportSettings, revenue_event: str):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             marks = curate_marks_and_spend(batch.where(F.col("source") == "marks_and_spend"))
             events = curate_revenue_events(batch.where(F.col("source") == "attributions"), revenue_event)
             mark_days, purchase_days = daily_partials(marks, events)
-            merged = merge_partials(
-                _merged_version(spark, state, "mark_days", mark_days, batch_id),
-                _merged_version(spark, state, "purchase_days", purchase_days, batch_id),
-            )
-            _versioned_writer(f"{state}/mark_days")(merged[0], batch_id)
-            _versioned_writer(f"{state}/purchase_days")(merged[1], batch_id)
-            current_marks = spark.read.parquet(f"{state}/mark_days/batch_id={batch_id}")
-            current_purchases = spark.read.parquet(f"{state}/purchase_days/batch_id={batch_id}")
+            current_marks = _add_version(f"{state}/mark_days", mark_days, batch_id)
+            current_purchases = _add_version(f"{state}/purchase_days", purchase_days, batch_id)
             first_day = batch.agg(F.min("export_date")).scalar()
             # Exports may arrive in any order: the newest report covers every day received so far.
             days = batch.select("export_date").unionAll(current_marks.select("export_date"))
@@ -323,10 +295,9 @@ def report_stream(
 ) -> StreamingQuery:
     """Keep the total report current.
 
-    Each micro-batch merges per-export-day summaries of its rows into the previous version of the state and stores the
-    result as a new version, so the state read per micro-batch does not grow with the number of micro-batches. It
-    then emits the total report as of each export day from the first one it delivered to the last one received so far:
-    a late export renews the reports of all days after it, in one computation.
+    Each micro-batch stores per-export-day summaries of its own rows beside the earlier ones, which are never written
+    again. From all of them it then emits the total report as of each export day from the first one it delivered to
+    the last one received so far: a late export renews the reports of all days after it, in one computation.
     """
     marks = _envelope(export_stream(spark, marks_landing, MARKS_AND_SPEND, files_per_trigger), "marks_and_spend")
     events = _envelope(export_stream(spark, events_landing, ATTRIBUTIONS, files_per_trigger), "attributions")

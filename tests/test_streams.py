@@ -1,10 +1,11 @@
-"""Streams over marks keep one summary per micro-batch and count late and repeated rows as a single read would."""
+"""Streams keep one summary per micro-batch and count late and repeated rows as a single read would."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from liftlens.sources.tables import MARKS_AND_SPEND
+from liftlens.config import ReportSettings
+from liftlens.sources.tables import ATTRIBUTIONS, MARKS_AND_SPEND
 from liftlens.streaming import jobs as stream
 
 # Ids made up for the test.
@@ -40,3 +41,21 @@ def test_marks_in_both_arms_add_up(spark, tmp_path):
     (user,) = stream.double_marked_users(spark, table).collect()
     first = dt.datetime(2024, 3, 1, 9, tzinfo=dt.timezone.utc)
     assert tuple(user) == (ANN, 2, 1, 1, int(first.timestamp()))
+
+
+def test_report_stores_each_batch_once_and_adds_equal_purchases(spark, tmp_path):
+    update = stream._report_updater(str(tmp_path), ReportSettings(), "purchase")
+    for batch_id, day in enumerate((2, 3)):
+        exported = dt.date(2024, 3, day)
+        arms = ((ANN, "test"), (BOB, "control"))
+        marks = [(f"2024-03-0{day} 08:00:00", user, arm, 1, None, "mark", "shop", exported) for user, arm in arms]
+        # The same purchase, with the same export day, arrives in both batches.
+        bought = [("2024-03-04 12:00:00", ANN, "purchase", 5_000_000, None, None, "shop", dt.date(2024, 3, 4))]
+        rows = stream._envelope(spark.createDataFrame(marks, MARKS_AND_SPEND), "marks_and_spend").unionByName(
+            stream._envelope(spark.createDataFrame(bought, ATTRIBUTIONS), "attributions")
+        )
+        update(rows, batch_id)
+    stored = spark.read.parquet(str(tmp_path / "mark_days"))
+    assert sorted((r.batch_id, r.export_date.day) for r in stored.collect()) == [(0, 2), (0, 2), (1, 3), (1, 3)]
+    report = stream.latest_report(spark, str(tmp_path)).first()
+    assert (report.test_size, report.test_conversions, report.test_revenue) == (1, 2, 10.0)
